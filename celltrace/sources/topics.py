@@ -50,6 +50,17 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Position-topic messages: the layout of the stored position changelog.
+POSITION_TOPIC_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("publish_ts", T.TimestampType()),
+    ]
+)
+
 # Messages written by this library to a file-backed topic.
 OUT_SCHEMA = T.StructType(
     [
