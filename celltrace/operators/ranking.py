@@ -104,7 +104,7 @@ def ingestion_log(events: DataFrame, base: str = DEFAULT_BASE_TIME) -> DataFrame
     return joined.select(*EVENT_COLUMNS, format_clock(F.col("timestamp")).alias("timestamp"))
 
 
-_LAST_SEEN_BODY = """
+LAST_SEEN_SQL_TEMPLATE = """
 SELECT t, antenna_id, event_code, phone_id, x, y, tile_id FROM (
   SELECT *, row_number() OVER (
       PARTITION BY phone_id
@@ -116,7 +116,7 @@ SELECT t, antenna_id, event_code, phone_id, x, y, tile_id FROM (
 ) WHERE rn = 1
 """
 
-LATEST_PER_PHONE_SQL = _LAST_SEEN_BODY.format(source="antenna_logs")
+LATEST_PER_PHONE_SQL = LAST_SEEN_SQL_TEMPLATE.format(source="antenna_logs")
 
 TILE_OCCUPANCY_SQL = (
     "SELECT tile_id, count(*) AS phones FROM (" + LATEST_PER_PHONE_SQL + ") GROUP BY tile_id"
@@ -124,8 +124,8 @@ TILE_OCCUPANCY_SQL = (
 
 # Merging the older half into the last-seen table of the newer half gives the
 # last-seen table of all complete rows.
-REFRESH_LAST_SEEN_SQL = _LAST_SEEN_BODY.format(
-    source="(" + _LAST_SEEN_BODY.format(source="(SELECT * FROM antenna_logs WHERE t > 2160)")
+REFRESH_LAST_SEEN_SQL = LAST_SEEN_SQL_TEMPLATE.format(
+    source="(" + LAST_SEEN_SQL_TEMPLATE.format(source="(SELECT * FROM antenna_logs WHERE t > 2160)")
     + " UNION ALL SELECT t, antenna_id, event_code, phone_id, x, y, tile_id FROM antenna_logs WHERE t <= 2160)"
 )
 

@@ -349,3 +349,7 @@ WHERE watermark IS NULL OR window_start + INTERVAL 1 MINUTE > watermark
 GROUP BY phone_id, window_start
 HAVING window_start + INTERVAL 1 MINUTE <= (SELECT final_mark FROM final)
 """
+
+EXPLODE_FRAMES_SQL = f"""
+SELECT t, CAST(phone_id AS VARCHAR) AS phone_key, x / 1000 AS x, y / 1000 AS y FROM ({ranking.INGESTION_LOG_SQL})
+"""

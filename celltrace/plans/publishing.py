@@ -15,6 +15,8 @@ from celltrace.functions.codec import decode_text, json_value, key_text
 from celltrace.functions.coords import to_km
 from celltrace.functions.parsing import parse_delimited, strict_integer
 from celltrace.operators import basic, counts, merge, ranking
+from celltrace.operators.quality import PARSED_MESSAGES_SQL
+from celltrace.operators.ranking import ANTENNA_MAP_SQL, INGESTION_LOG_SQL
 from celltrace.plans.analytics import REFRESH_SPLIT_TICK, ingestion_log, logs
 from celltrace.schemas import EVENT_COLUMNS, INGESTION_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, REGISTRY_SCHEMA
 from celltrace.session import work_dir
@@ -183,3 +185,83 @@ def map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("phone").alias("layer"), F.col("phone_key").alias("label"), "x", "y"
     )
     return antennas.unionByName(phones)
+
+
+# Reference SQL (DuckDB, over views named after the tables) ------------------
+
+_PARSED = PARSED_MESSAGES_SQL
+
+TRACK_POSITIONS_SQL = f"""
+SELECT phone_id, avg(x) / 1000 AS x, avg(y) / 1000 AS y
+FROM ({_PARSED}) WHERE event_code IS NOT NULL AND event_code <> 1
+GROUP BY phone_id
+"""
+
+WRITE_MESSAGE_STREAM_SQL = f"""
+SELECT CAST(phone_id AS VARCHAR) AS phone_key, phone_id, x, y FROM ({TRACK_POSITIONS_SQL})
+"""
+
+PUBLISH_POSITIONS_SQL = """
+SELECT CAST(t AS VARCHAR) AS key, t, phone_id, x / 1000 AS x, y / 1000 AS y
+FROM antenna_logs WHERE event_code IS NOT NULL AND event_code <> 1
+"""
+
+WRITE_CSV_SQL = "SELECT source_file, line_no, t, antenna_id, event_code, phone_id, x, y, tile_id FROM antenna_logs"
+
+WRITE_PARTITIONED_SQL = INGESTION_LOG_SQL
+
+WRITE_JSON_RECORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY antenna_id NULLS LAST) - 1 AS BIGINT) AS position, antenna_id, x, y
+FROM ({ANTENNA_MAP_SQL})
+"""
+
+WRITE_MESSAGE_BATCH_SQL = """
+SELECT CAST(antenna_id AS VARCHAR) AS key, antenna_id, t, x, y, mno_id, tile_id FROM antenna_registry
+"""
+
+SCAN_STORE_SQL = "SELECT phone_key, x, y FROM position_store"
+
+MAP_LAYERS_SQL = f"""
+SELECT 'antenna' AS layer, CAST(antenna_id AS VARCHAR) AS label, x / 1000 AS x, y / 1000 AS y
+FROM ({ANTENNA_MAP_SQL}) WHERE x IS NOT NULL AND y IS NOT NULL
+UNION ALL
+SELECT 'phone', phone_key, x, y FROM position_store WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+# Decoded position messages: key text, coordinates, and the message order.
+_POSITIONS = """
+SELECT publish_ts, topic_partition, msg_offset,
+       CASE WHEN ok THEN CASE json_type(value, '$.PhoneId')
+            WHEN 'VARCHAR' THEN value ->> '$.PhoneId' WHEN 'BIGINT' THEN value ->> '$.PhoneId'
+            WHEN 'UBIGINT' THEN value ->> '$.PhoneId' END END AS phone_key,
+       CASE WHEN ok AND json_type(value, '$.x') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(value ->> '$.x' AS DOUBLE) END AS x,
+       CASE WHEN ok AND json_type(value, '$.y') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(value ->> '$.y' AS DOUBLE) END AS y
+FROM (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS ok
+      FROM position_messages)
+"""
+
+POSITION_SNAPSHOT_SQL = f"""
+SELECT phone_key, x, y FROM (
+  SELECT *, row_number() OVER (PARTITION BY phone_key
+                               ORDER BY publish_ts DESC, topic_partition DESC, msg_offset DESC) AS rn
+  FROM ({_POSITIONS}) WHERE phone_key IS NOT NULL
+) WHERE rn = 1
+"""
+
+UPSERT_POSITION_STORE_SQL = f"""
+WITH w AS (
+  SELECT phone_key, x, y FROM (
+    SELECT *, row_number() OVER (PARTITION BY phone_key
+                                 ORDER BY publish_ts DESC, topic_partition DESC, msg_offset DESC) AS rn
+    FROM ({_POSITIONS}) WHERE phone_key IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT s.phone_key, COALESCE(w.x, s.x) AS x, CASE WHEN w.phone_key IS NOT NULL THEN w.y ELSE s.y END AS y,
+       s.label, s.updated_at
+FROM position_store s LEFT JOIN w ON s.phone_key = w.phone_key
+UNION ALL
+SELECT w.phone_key, w.x, w.y, CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ)
+FROM w WHERE w.phone_key NOT IN (SELECT phone_key FROM position_store)
+"""

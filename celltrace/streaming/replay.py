@@ -125,3 +125,18 @@ def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str
         .agg(to_km(F.avg("x")).alias("x"), to_km(F.avg("y")).alias("y"))
         .select("phone_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "x", "y")
     )
+
+
+# Reference SQL (DuckDB) for the replays' delivered rows.
+
+REPLAY_LOG_IN_CHUNKS_SQL = """
+SELECT CAST((row_number() OVER (ORDER BY t, source_file, line_no) - 1) // 500 AS BIGINT) AS chunk_no,
+       source_file, line_no
+FROM antenna_logs WHERE t IS NOT NULL
+"""
+
+REPLAY_BY_TICK_SQL = """
+SELECT CAST(dense_rank() OVER (ORDER BY t) - 1 AS BIGINT) AS batch_no, t, rows FROM (
+  SELECT t, count(*) AS rows FROM antenna_logs WHERE t IS NOT NULL GROUP BY t
+)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.operators import counts
-from celltrace.plans.publishing import decode_positions, position_means, position_messages
+from celltrace.plans.publishing import TRACK_POSITIONS_SQL, decode_positions, position_means, position_messages
 from celltrace.schemas import LOG_SCHEMA
 from celltrace.session import work_dir
 from celltrace.sources.files import read_table
@@ -120,3 +120,18 @@ def stream_mean_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = counts.mean_position(stream, km=True)
     run_available(means, f"{root}/checkpoint", changelog_writer(sink), "update")
     return fold_changelog(read_changelog(spark, sink, means.schema), ["phone_id"])
+
+
+# Reference SQL (DuckDB): what the folded stream output must equal.
+
+TRACK_POSITIONS_STREAM_SQL = TRACK_POSITIONS_SQL
+
+RUN_CHECKPOINTED_SQL = TRACK_POSITIONS_SQL
+
+READ_MESSAGE_STREAM_SQL = "SELECT topic_partition, msg_offset, value, arrival_ts FROM feed_messages"
+
+STREAM_MEAN_POSITION_SQL = """
+SELECT phone_id, avg(x) / 1000 AS x, avg(y) / 1000 AS y
+FROM antenna_logs WHERE event_code IS NOT NULL AND event_code <> 1
+GROUP BY phone_id
+"""
