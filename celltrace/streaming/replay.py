@@ -47,17 +47,16 @@ def replay_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
-def replay_log_in_chunks(spark: SparkSession, tables_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Replay the event log in chunks of ``chunk_rows`` rows in (t, file, line) order.
+def replay_chunks(rows: DataFrame, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Replay ``rows`` (t, source_file, line_no) in chunks of ``chunk_rows`` in that order.
 
     Positions come from a distributed numbering (no single-task window); chunk
     i is staged as one file and delivered as micro-batch i. The result lists
     each delivered row with the number of the micro-batch that carried it.
     """
-    root = work_dir(spark, "chunk-replay")
-    rows = read_table(spark, tables_dir, "antenna_logs").where(F.col("t").isNotNull()).select("t", "source_file", "line_no")
+    spark = rows.sparkSession
     order = [F.col("t").asc(), F.col("source_file").asc(), F.col("line_no").asc()]
-    numbered = with_global_position(rows, order, start=0)
+    numbered = with_global_position(rows.select("t", "source_file", "line_no"), order, start=0)
     chunks = numbered.select(F.floor(F.col("position") / chunk_rows).cast("long").alias("chunk"), "t", "source_file", "line_no")
     stage_in_order(chunks, f"{root}/staged", "chunk")
     schema = T.StructType([T.StructField("t", T.IntegerType()), T.StructField("source_file", T.StringType()),
@@ -65,24 +64,29 @@ def replay_log_in_chunks(spark: SparkSession, tables_dir: str, chunk_rows: int =
     sink = f"{root}/delivered"
     run_available(replay_stream(spark, f"{root}/staged", schema), f"{root}/checkpoint", changelog_writer(sink), "append")
     delivered = read_changelog(spark, sink, schema)
-    return delivered.select(F.col("batch").alias("chunk_no"), "source_file", "line_no")
+    return delivered.select(F.col("batch").alias("chunk_no"), "source_file", "line_no", F.col("chunk").alias("staged_chunk"))
+
+
+def replay_log_in_chunks(spark: SparkSession, tables_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The event log (rows with a tick) replayed in chunks of 500 rows in (t, file, line) order."""
+    rows = read_table(spark, tables_dir, "antenna_logs").where(F.col("t").isNotNull())
+    return replay_chunks(rows, work_dir(spark, "chunk-replay"), chunk_rows).drop("staged_chunk")
 
 
-def _stage_ticks(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, T.StructType]:
-    log = ingestion_log(spark, tables_dir)
-    stage_in_order(log, f"{root}/staged", "t")
-    data = [f for f in INGESTION_SCHEMA.fields if f.name != "t"]
+def _stage_ticks(log: DataFrame, root: str) -> tuple[str, T.StructType]:
+    stage_in_order(log.where(F.col("t").isNotNull()), f"{root}/staged", "t")
+    data = [f for f in log.schema.fields if f.name != "t"]
     return f"{root}/staged", T.StructType([*data, T.StructField("t", T.IntegerType())])
 
 
-def replay_by_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the ingestion log one tick per micro-batch, ticks ascending, the last included.
+def replay_ticks(log: DataFrame, root: str) -> DataFrame:
+    """Replay ``log`` one tick per micro-batch, ticks ascending; one summary row per batch.
 
-    Each micro-batch reports one summary row (its tick and row count), computed
-    by a single-stage aggregate; the summaries, one per tick, form the result.
+    Each micro-batch reports its tick and row count, computed by a single-stage
+    aggregate; the summaries, one per tick, form the result.
     """
-    root = work_dir(spark, "tick-replay")
-    path, schema = _stage_ticks(spark, tables_dir, root)
+    spark = log.sparkSession
+    path, schema = _stage_ticks(log, root)
     delivered: list[tuple[int, int, int]] = []
 
     def summarize(batch: DataFrame, batch_id: int) -> None:
@@ -96,10 +100,15 @@ def replay_by_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(sorted(delivered), "batch_no bigint, t int, rows bigint")
 
 
-def stream_tick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the ingestion log by tick and publish each tick's record frame as one message."""
-    root = work_dir(spark, "tick-frames")
-    path, schema = _stage_ticks(spark, tables_dir, root)
+def replay_by_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingestion log replayed one tick per micro-batch, ticks ascending, the last included."""
+    return replay_ticks(ingestion_log(spark, tables_dir), work_dir(spark, "tick-replay"))
+
+
+def replay_tick_frames(log: DataFrame, root: str) -> DataFrame:
+    """Replay ``log`` by tick and publish each tick's record frame as one message per micro-batch."""
+    spark = log.sparkSession
+    path, schema = _stage_ticks(log, root)
     out = FileTopic(f"{root}/frames")
 
     def publish_frame(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +117,12 @@ def stream_tick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run_available(replay_stream(spark, path, schema), f"{root}/checkpoint", publish_frame, "append")
     msgs = read_topic(spark, out)
-    return msgs.select("key", F.col("key").cast("int").alias("t"), F.col("value").alias("frame"))
+    return msgs.select("key", F.col("key").cast("int").alias("t"), F.col("value").alias("frame"), "batch")
+
+
+def stream_tick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingestion log replayed by tick, each tick's record frame published as one message."""
+    return replay_tick_frames(ingestion_log(spark, tables_dir), work_dir(spark, "tick-frames")).drop("batch")
 
 
 def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str = "10 minutes",
