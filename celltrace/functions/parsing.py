@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from celltrace.schemas import CLOCK_FORMAT, MESSAGE_FIELDS
 
-# Unicode white space (the White_Space property), as a regex character class.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Unicode white space (the White_Space property): the characters trimmed from field ends.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -27,13 +26,20 @@ CLOCK_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def strip_space(c: Column) -> Column:
     """Remove white space at both ends of a string."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+
+
+def _integer(s: Column, type_name: str) -> Column:
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast(type_name))
+
+
+def _clock(s: Column) -> Column:
+    return F.when(s.rlike(CLOCK_PATTERN), F.try_to_timestamp(s, F.lit(CLOCK_FORMAT)))
 
 
 def strict_integer(c: Column, type_name: str = "int") -> Column:
     """Text to an integer type, null unless it is a sign and ASCII digits within range."""
-    s = strip_space(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast(type_name))
+    return _integer(strip_space(c), type_name)
 
 
 def strict_double(c: Column) -> Column:
@@ -43,42 +49,55 @@ def strict_double(c: Column) -> Column:
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
-def strict_value(c: Column, type_name: str) -> Column:
-    if type_name == "double":
-        return strict_double(c)
-    return strict_integer(c, type_name)
-
-
 def clock_text_to_timestamp(c: Column) -> Column:
     """'MM-dd-yyyy HH:mm:ss' text (edges trimmed) to a timestamp; other shapes give null."""
-    s = strip_space(c)
-    return F.when(s.rlike(CLOCK_PATTERN), F.try_to_timestamp(s, F.lit(CLOCK_FORMAT)))
-
+    return _clock(strip_space(c))
 
-def message_fields(value: Column, sep: str = ",") -> list[Column]:
-    """The eight fields of an event message as typed columns.
 
-    Fields 1-7 are the event (see ``MESSAGE_FIELDS``), field 8 the clock text as
-    sent, kept only when it reads as a clock time, so that a header line gives
-    nulls throughout. Extra fields are ignored.
-    """
-    parts = F.split(value, sep, -1)
-    cols = [
-        strict_value(F.get(parts, i), type_name).alias(name)
-        for i, (name, type_name) in enumerate(MESSAGE_FIELDS)
-    ]
-    raw_clock = F.get(parts, len(MESSAGE_FIELDS))
-    cols.append(F.when(clock_text_to_timestamp(raw_clock).isNotNull(), raw_clock).alias("timestamp"))
-    return cols
-
-
-def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None, sep: str = ","):
+def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None, sep: str = ",",
+                    diagnostics: bool = False):
     """Split each message line into typed event fields, bad or missing fields as nulls.
 
-    ``keep`` names input columns carried through (for example the message position).
+    Fields 1-7 are the event (see ``MESSAGE_FIELDS``); field 8 is the clock
+    text as sent, kept only when it reads as a clock time, so a header line
+    gives nulls throughout. Extra fields are ignored. ``keep`` names input
+    columns carried through. With ``diagnostics`` the result also has
+    ``n_fields`` (the number of comma fields, 9 standing for "more than
+    eight") and ``event_time``.
+
+    The work is staged so that each line is split once and each field trimmed
+    once: every stage reads the previous stage's columns, and Spark keeps
+    expressions that are used more than once in their own projection.
     """
     keep = keep or []
-    return df.select(*keep, *message_fields(F.col(value_col), sep))
+    n = len(MESSAGE_FIELDS)
+    # At most n + 2 parts: the eight fields, and the rest of a longer line in one piece.
+    split = df.select(*keep, F.split(F.col(value_col), sep, n + 2).alias("_parts"))
+    fields = split.select(
+        *keep,
+        F.size("_parts").alias("_n"),
+        F.get(F.col("_parts"), n).alias("_raw_clock"),
+        *[strip_space(F.get(F.col("_parts"), i)).alias(f"_s{i}") for i in range(n + 1)],
+    )
+    typed = []
+    for i, (name, type_name) in enumerate(MESSAGE_FIELDS):
+        s = F.col(f"_s{i}")
+        if type_name == "double":
+            typed.append(F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double")).alias(f"_d{i}"))
+        else:
+            typed.append(_integer(s, type_name).alias(name))
+    cast = fields.select(*keep, "_n", "_raw_clock", *typed, _clock(F.col(f"_s{n}")).alias("_event_time"))
+    out = []
+    for i, (name, type_name) in enumerate(MESSAGE_FIELDS):
+        if type_name == "double":
+            d = F.col(f"_d{i}")
+            out.append(F.when(F.abs(d) < F.lit(float("inf")), d).alias(name))
+        else:
+            out.append(F.col(name))
+    out.append(F.when(F.col("_event_time").isNotNull(), F.col("_raw_clock")).alias("timestamp"))
+    if diagnostics:
+        out += [F.col("_n").cast("int").alias("n_fields"), F.col("_event_time").alias("event_time")]
+    return cast.select(*keep, *out)
 
 
 def parse_timestamp(df, column: str = "timestamp", out: str = "event_time"):

@@ -6,38 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrace.functions.coords import expected_tile
-from celltrace.functions.parsing import clock_text_to_timestamp, message_fields, strip_space
+from celltrace.functions.parsing import parse_delimited, strip_space
 from celltrace.schemas import MESSAGE_FIELDS, MESSAGE_HEADER
 
 GRID_COLUMNS = ["origin_x", "origin_y", "tile_dim_x", "tile_dim_y", "tiles_x", "tiles_y"]
 
 
-def message_class(value) -> "F.Column":
-    """null, empty, header, complete, extra or malformed; the first match wins."""
-    parts = F.split(value, ",", -1)
-    n = F.size(parts)
-    fields = message_fields(value)
-    first_eight_ok = F.lit(True)
-    for c in fields[: len(MESSAGE_FIELDS)]:
-        first_eight_ok = first_eight_ok & c.isNotNull()
-    first_eight_ok = first_eight_ok & clock_text_to_timestamp(F.get(parts, len(MESSAGE_FIELDS))).isNotNull()
-    return (
+def message_quality_report(messages: DataFrame, value_col: str = "value") -> DataFrame:
+    """Messages per class (null, empty, header, complete, extra, malformed); first match wins.
+
+    The counts sum to the number of messages.
+    """
+    parsed = parse_delimited(messages, value_col, keep=[value_col], diagnostics=True)
+    value = F.col(value_col)
+    fields_ok = F.col("event_time").isNotNull()
+    for name, _ in MESSAGE_FIELDS:
+        fields_ok = fields_ok & F.col(name).isNotNull()
+    cls = (
         F.when(value.isNull(), "null")
         .when(value == "", "empty")
         .when(strip_space(value) == MESSAGE_HEADER, "header")
-        .when((n == 8) & first_eight_ok, "complete")
-        .when((n > 8) & first_eight_ok, "extra")
+        .when((F.col("n_fields") == 8) & fields_ok, "complete")
+        .when((F.col("n_fields") > 8) & fields_ok, "extra")
         .otherwise("malformed")
     )
-
-
-def message_quality_report(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Messages per class; the counts sum to the number of messages."""
-    return (
-        messages.select(message_class(F.col(value_col)).alias("class"))
-        .groupBy("class")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    return parsed.select(cls.alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def read_grid(grid: DataFrame) -> dict:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrace.functions.coords import to_km
-from celltrace.functions.parsing import clock_text_to_timestamp, parse_delimited
+from celltrace.functions.parsing import parse_delimited
 from celltrace.operators.basic import drop_detach_events
 from celltrace.operators.joins import join_dimension
 
 
 def kept_timed_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed messages with an event time, detaches and codeless rows removed."""
-    parsed = parse_delimited(messages, keep=keep or [])
-    timed = parsed.withColumn("event_time", clock_text_to_timestamp(F.col("timestamp")))
-    return drop_detach_events(timed).where(F.col("event_time").isNotNull())
+    parsed = parse_delimited(messages, keep=keep or [], diagnostics=True).drop("n_fields")
+    return drop_detach_events(parsed).where(F.col("event_time").isNotNull())
 
 
 def windowed_mean(rows: DataFrame, size: str, slide: str | None = None,
