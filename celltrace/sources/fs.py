@@ -6,6 +6,8 @@ modification times); data always moves through Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,3 +52,25 @@ def set_modification_times(spark: SparkSession, files: list[str], start_ms: int,
     for i, f in enumerate(files):
         fs, p = _fs(spark, f)
         fs.setTimes(p, start_ms + i * step_ms, -1)
+
+
+def commit_folder(spark: SparkSession, final_path: str, write) -> bool:
+    """Write a folder once: ``write(tmp)`` fills a fresh hidden folder beside
+    ``final_path``, which is then renamed into place.
+
+    If ``final_path`` already exists (an earlier attempt of the same batch or
+    version committed it), nothing is written and False is returned. Readers
+    skip names starting with '_', so a half-written attempt is never read.
+    """
+    if path_exists(spark, final_path):
+        return False
+    parent, name = final_path.rstrip("/").rsplit("/", 1)
+    tmp = f"{parent}/_attempt-{name}-{uuid.uuid4().hex[:12]}"
+    write(tmp)
+    fs, src = _fs(spark, tmp)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final_path)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        # Another attempt committed first; drop the copy this call made.
+        fs.delete(src, True)
+        return False
+    return True

@@ -1,8 +1,9 @@
 """Message topics: Kafka when a broker is configured, otherwise a folder of Parquet files.
 
 A file-backed topic keeps each write (a batch, or a streaming micro-batch) in
-its own sub-folder ``batch=<n>``; re-writing the same batch replaces it, so a
-retried micro-batch never duplicates messages. Messages carry
+its own sub-folder ``batch=<n>``, committed once by renaming a finished
+folder into place; a retried micro-batch finds its batch committed and writes
+nothing, so messages are never duplicated. Messages carry
 ``topic_partition`` and ``msg_offset``; within a batch the offset is a
 monotonically increasing position, and (batch, msg_offset) orders a
 partition's messages.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from celltrace.functions.codec import decode_text
+from celltrace.sources.fs import commit_folder
 
 
 @dataclass(frozen=True)
@@ -137,8 +139,8 @@ def stage_feed(messages: DataFrame, topic: FileTopic, files: int = 8) -> None:
 def publish(messages: DataFrame, topic, batch_id: int = 0) -> None:
     """Write ``key, value`` rows to a topic as one batch.
 
-    For a file-backed topic the batch replaces any earlier write of the same
-    ``batch_id``, which makes a retried micro-batch harmless.
+    For a file-backed topic a batch is committed once; writing the same
+    ``batch_id`` again is a no-op, which makes a retried micro-batch harmless.
     """
     if isinstance(topic, KafkaTopic):
         kv = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -155,7 +157,7 @@ def publish(messages: DataFrame, topic, batch_id: int = 0) -> None:
         F.col("value").cast("string").alias("value"),
         F.current_timestamp().alias("publish_ts"),
     )
-    out.write.mode("overwrite").parquet(f"{topic.path}/batch={batch_id}")
+    commit_folder(messages.sparkSession, f"{topic.path}/batch={batch_id}", lambda tmp: out.write.parquet(tmp))
 
 
 def read_topic(spark: SparkSession, topic: FileTopic) -> DataFrame:

@@ -2,15 +2,15 @@
 
 Parquet has no MERGE, so an upsert writes the merged table as version ``n``
 under ``<path>/v=<n>``. A version counts once Spark's job commit has written
-its ``_SUCCESS`` marker; readers take the newest such version. Writing the
-same version again (a retried micro-batch) replaces it with the same rows.
+its ``_SUCCESS`` marker; readers take the newest such version. A version is
+written once; a retried micro-batch finds it committed and leaves it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrace.sources.fs import list_dir, path_exists
+from celltrace.sources.fs import commit_folder, list_dir, path_exists
 
 
 class VersionedTable:
@@ -41,5 +41,11 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` unless that version is already committed.
+
+        A version is computed from the version before it and one input batch,
+        so a retried batch would write the same rows; keeping the first commit
+        makes retries harmless without deleting anything.
+        """
+        return commit_folder(self.spark, self.version_path(version), lambda tmp: df.write.parquet(tmp))

@@ -3,8 +3,8 @@
 Every query here is checkpointed (source offsets, state and the commit log),
 so a restart from the same checkpoint resumes after the last committed
 micro-batch. Sinks are written per micro-batch into a folder named by the
-batch id; a batch that is retried after a failure rewrites the same folder,
-so output is exactly-once.
+batch id and committed once; a batch retried after a failure finds its folder
+committed and writes nothing, so output is exactly-once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from celltrace.sources.fs import commit_folder
+
 
 def run_available(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None],
                   output_mode: str = "update", processing_time: str | None = None) -> None:
@@ -42,7 +44,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch sink appending each batch's rows under ``<path>/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        commit_folder(batch.sparkSession, f"{path}/batch={batch_id}", lambda tmp: batch.write.parquet(tmp))
 
     return write
 

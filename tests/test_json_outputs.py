@@ -7,7 +7,7 @@ import math
 
 from celltrace.operators.ranking import INGESTION_LOG_SQL, LATEST_PER_PHONE_SQL
 from celltrace.plans import analytics as A
-from conftest import duck, tables_dir
+from tables import duck, tables_dir
 
 
 def _sort_key(e):
