@@ -80,3 +80,13 @@ SELECT t,
        list(phone_id ORDER BY phone_id ASC NULLS FIRST, x ASC NULLS FIRST, y ASC NULLS FIRST) AS phone_id
 FROM antenna_logs GROUP BY t
 """
+
+
+# Schema of a published snapshot: phone key -> last position message.
+SNAPSHOT_SCHEMA = "map<string,struct<PhoneId:string,x:double,y:double>>"
+
+
+def explode_snapshot(snapshots: DataFrame, value_col: str = "value") -> DataFrame:
+    """Unpack published snapshot objects into one row per phone: phone_key, x, y."""
+    entries = F.explode(F.from_json(F.col(value_col), SNAPSHOT_SCHEMA))
+    return snapshots.select(entries.alias("phone_key", "m")).select("phone_key", "m.x", "m.y")
