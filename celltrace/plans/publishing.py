@@ -23,7 +23,7 @@ from celltrace.session import work_dir
 from celltrace.sinks.files import write_csv as write_csv_folder
 from celltrace.sinks.files import write_json_array
 from celltrace.sinks.files import write_partitioned as write_by_value
-from celltrace.sources.files import read_table, scan_csv_typed, scan_json_records
+from celltrace.sources.files import read_partitioned_csv, read_table, scan_csv_typed, scan_json_records
 from celltrace.sources.topics import FileTopic, publish, read_topic
 from celltrace.sources.versioned import VersionedTable
 
@@ -102,7 +102,7 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_by_value(ingestion_log(spark, tables_dir), path, "t")
     data_fields = [f for f in INGESTION_SCHEMA.fields if f.name != "t"]
     schema = T.StructType([*data_fields, T.StructField("t", T.IntegerType())])
-    back = spark.read.schema(schema).option("header", True).csv(path)
+    back = read_partitioned_csv(spark, path, schema)
     return back.select(*[f.name for f in INGESTION_SCHEMA.fields])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,29 @@ def scan_csv_dialect(spark: SparkSession, path: str, sep: str = ";", quote: str
 def scan_json_records(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A file holding one JSON array (possibly over many lines), one row per element."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+@contextmanager
+def listing_parallelism(spark: SparkSession, tasks: int | None = None):
+    """Spread the listing of many ``key=value`` sub-folders over ``tasks`` tasks.
+
+    Listing thousands of sub-folders is a Spark job that by default runs one
+    tiny task per folder; within this block it runs ``tasks`` tasks (default:
+    four per core). The previous setting is restored afterwards.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(tasks or 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV folder split into ``key=value`` sub-folders, partition values taken from the names."""
+    with listing_parallelism(spark):
+        return spark.read.schema(schema).option("header", True).csv(path)

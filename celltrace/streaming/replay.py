@@ -20,7 +20,7 @@ from celltrace.operators.basic import with_global_position
 from celltrace.plans.analytics import ingestion_log
 from celltrace.schemas import INGESTION_SCHEMA
 from celltrace.session import work_dir
-from celltrace.sources.files import read_table
+from celltrace.sources.files import listing_parallelism, read_table
 from celltrace.sources.fs import data_files, set_modification_times
 from celltrace.sources.topics import FileTopic, publish, read_topic
 from celltrace.streaming.runner import changelog_writer, read_changelog, run_available
@@ -29,9 +29,19 @@ CHUNK_ROWS = 500
 
 
 def stage_in_order(df: DataFrame, path: str, by: str) -> None:
-    """Write one file per value of ``by`` (folders ``by=value``), file times in value order."""
-    df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    """Write one file per value of ``by`` (folders ``by=value``), file times in value order.
+
+    The shuffle by value has a fixed width, so adaptive execution cannot merge
+    it into a few tasks that each write thousands of folders.
+    """
     spark = df.sparkSession
+    (
+        df.repartition(spark.sparkContext.defaultParallelism, by)
+        .write.mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .partitionBy(by)
+        .parquet(path)
+    )
 
     def value_of(f: str) -> int:
         seg = [p for p in f.split("/") if p.startswith(f"{by}=")][0]
@@ -47,6 +57,12 @@ def replay_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
+def run_replay(stream: DataFrame, checkpoint: str, batch_fn) -> None:
+    """Run a replay to its end; its many staged folders are listed with bounded parallelism."""
+    with listing_parallelism(stream.sparkSession):
+        run_available(stream, checkpoint, batch_fn, "append")
+
+
 def replay_chunks(rows: DataFrame, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Replay ``rows`` (t, source_file, line_no) in chunks of ``chunk_rows`` in that order.
 
@@ -62,7 +78,7 @@ def replay_chunks(rows: DataFrame, root: str, chunk_rows: int = CHUNK_ROWS) -> D
     schema = T.StructType([T.StructField("t", T.IntegerType()), T.StructField("source_file", T.StringType()),
                            T.StructField("line_no", T.IntegerType()), T.StructField("chunk", T.LongType())])
     sink = f"{root}/delivered"
-    run_available(replay_stream(spark, f"{root}/staged", schema), f"{root}/checkpoint", changelog_writer(sink), "append")
+    run_replay(replay_stream(spark, f"{root}/staged", schema), f"{root}/checkpoint", changelog_writer(sink))
     delivered = read_changelog(spark, sink, schema)
     return delivered.select(F.col("batch").alias("chunk_no"), "source_file", "line_no", F.col("chunk").alias("staged_chunk"))
 
@@ -96,7 +112,7 @@ def replay_ticks(log: DataFrame, root: str) -> DataFrame:
         if row["rows"]:
             delivered[:] = [d for d in delivered if d[0] != batch_id] + [(batch_id, row["t"], row["rows"])]
 
-    run_available(replay_stream(spark, path, schema), f"{root}/checkpoint", summarize, "append")
+    run_replay(replay_stream(spark, path, schema), f"{root}/checkpoint", summarize)
     return spark.createDataFrame(sorted(delivered), "batch_no bigint, t int, rows bigint")
 
 
@@ -115,7 +131,7 @@ def replay_tick_frames(log: DataFrame, root: str) -> DataFrame:
         f = frames.tick_frames_records(batch)
         publish(f.select(F.col("t").cast("string").alias("key"), F.col("frame").alias("value")), out, batch_id)
 
-    run_available(replay_stream(spark, path, schema), f"{root}/checkpoint", publish_frame, "append")
+    run_replay(replay_stream(spark, path, schema), f"{root}/checkpoint", publish_frame)
     msgs = read_topic(spark, out)
     return msgs.select("key", F.col("key").cast("int").alias("t"), F.col("value").alias("frame"), "batch")
 
