@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrace.schemas import DETACH, EVENT_COLUMNS, LOG_COLUMNS
+from celltrace.schemas import DETACH
 from celltrace.session import shared_root
 
 # Names of the combined log, bound to the event columns by position.
@@ -153,9 +153,3 @@ SELECT phone_key, x, y, updated_at FROM position_store
 ORDER BY updated_at DESC, phone_key ASC NULLS LAST, x ASC NULLS LAST, y ASC NULLS LAST
 LIMIT 500
 """
-
-__all__ = [
-    "COMBINED_LOG_NAMES", "EVENT_COLUMNS", "LOG_COLUMNS", "project_columns", "rename_columns",
-    "with_constant", "drop_detach_events", "at_tick", "split_at_tick", "label_split_at_tick",
-    "drop_incomplete", "union_all", "with_global_position", "sort_rows", "first_rows",
-]

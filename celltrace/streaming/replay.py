@@ -18,7 +18,6 @@ from celltrace.functions.coords import to_km
 from celltrace.operators import frames
 from celltrace.operators.basic import with_global_position
 from celltrace.plans.analytics import ingestion_log
-from celltrace.schemas import INGESTION_SCHEMA
 from celltrace.session import work_dir
 from celltrace.sources.files import listing_parallelism, read_table
 from celltrace.sources.fs import data_files, set_modification_times
