@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from celltrace.functions.coords import to_km
 from celltrace.operators.basic import drop_detach_events
-from celltrace.schemas import EVENT_COLUMNS
+from celltrace.schemas import ATTACH, DETACH, EVENT_COLUMNS
 
 
 def mean_position(df: DataFrame, phone: str = "phone_id", code: str = "event_code",
@@ -81,6 +81,20 @@ def quality_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
+def handover_counts(df: DataFrame) -> DataFrame:
+    """Handovers per phone: ticks in which the phone both detached and attached.
+
+    Two decomposable aggregations: flags per (phone, tick), then a count per
+    phone, each combined map-side before its shuffle.
+    """
+    code = F.col("event_code")
+    per_tick = df.where(F.col("phone_id").isNotNull() & F.col("t").isNotNull()).groupBy("phone_id", "t").agg(
+        F.max((code == DETACH).cast("int")).alias("_detach"), F.max((code == ATTACH).cast("int")).alias("_attach")
+    )
+    both = per_tick.where((F.col("_detach") == 1) & (F.col("_attach") == 1))
+    return both.groupBy("phone_id").agg(F.count(F.lit(1)).alias("handovers"))
+
+
 def tile_occupancy(last_seen: DataFrame) -> DataFrame:
     """Phones per tile, from a last-seen table (one row per phone)."""
     return last_seen.groupBy("tile_id").agg(F.count(F.lit(1)).alias("phones"))
@@ -117,3 +131,12 @@ SELECT count(*) AS total,
                         AND tile_id IS NOT NULL) AS complete_rows
 FROM antenna_logs
 """
+
+HANDOVER_COUNTS_SQL = """
+SELECT phone_id, count(*) AS handovers FROM (
+  SELECT phone_id, t FROM antenna_logs
+  WHERE phone_id IS NOT NULL AND t IS NOT NULL
+  GROUP BY phone_id, t
+  HAVING bool_or(event_code = 1) AND bool_or(event_code = 0)
+) GROUP BY phone_id
+"""

@@ -74,6 +74,11 @@ def quality_counts(spark, tables_dir):
     return counts.quality_counts(logs(spark, tables_dir))
 
 
+def handover_counts(spark, tables_dir):
+    """Handovers per phone: ticks with both a detach and an attach."""
+    return counts.handover_counts(logs(spark, tables_dir))
+
+
 def latest_per_phone(spark, tables_dir):
     """Last-seen table: each phone's newest complete event."""
     return ranking.latest_per_phone(logs(spark, tables_dir))

@@ -69,6 +69,10 @@ def test_refresh_last_seen_with_older_batch(log):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_handover_counts(log):
+    assert [tuple(r) for r in counts.handover_counts(log).collect()] == [(10, 1)]
+
+
 def test_tile_occupancy(log):
     got = {r["tile_id"]: r["phones"] for r in counts.tile_occupancy(ranking.latest_per_phone(log)).collect()}
     assert got == {391: 1, 671: 2}
