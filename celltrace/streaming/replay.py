@@ -97,21 +97,44 @@ def _stage_ticks(log: DataFrame, root: str) -> tuple[str, T.StructType]:
 def replay_ticks(log: DataFrame, root: str) -> DataFrame:
     """Replay ``log`` one tick per micro-batch, ticks ascending; one summary row per batch.
 
-    Each micro-batch reports its tick and row count, computed by a single-stage
-    aggregate; the summaries, one per tick, form the result.
+    Each micro-batch's tick and row count are observed metrics of the stream
+    itself (computed inside the batch's own job, reported with its progress),
+    so a batch runs a single job and nothing but the summary reaches the
+    driver. The summaries, one per tick, form the result.
     """
     spark = log.sparkSession
     path, schema = _stage_ticks(log, root)
-    delivered: list[tuple[int, int, int]] = []
-
-    def summarize(batch: DataFrame, batch_id: int) -> None:
-        row = batch.agg(F.min("t").alias("t"), F.max("t").alias("t_max"), F.count(F.lit(1)).alias("rows")).first()
-        if row["rows"] and row["t"] != row["t_max"]:
-            raise RuntimeError(f"micro-batch {batch_id} holds ticks {row['t']}..{row['t_max']}")
-        if row["rows"]:
-            delivered[:] = [d for d in delivered if d[0] != batch_id] + [(batch_id, row["t"], row["rows"])]
-
-    run_replay(replay_stream(spark, path, schema), f"{root}/checkpoint", summarize)
+    ticks = len(data_files(spark, path))
+    observed = replay_stream(spark, path, schema).observe(
+        "tick", F.min("t").alias("t"), F.max("t").alias("t_max"), F.count(F.lit(1)).alias("rows")
+    )
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(ticks + 10))
+    try:
+        with listing_parallelism(spark):
+            q = (
+                observed.writeStream.format("noop")
+                .option("checkpointLocation", f"{root}/checkpoint")
+                .trigger(availableNow=True)
+                .start()
+            )
+            q.awaitTermination()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    if q.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {q.exception()}")
+    delivered = []
+    for p in q.recentProgress:
+        m = p.observedMetrics.get("tick")
+        if m is None or not m["rows"]:
+            continue
+        if m["t"] != m["t_max"]:
+            raise RuntimeError(f"micro-batch {p.batchId} holds ticks {m['t']}..{m['t_max']}")
+        delivered.append((p.batchId, m["t"], m["rows"]))
     return spark.createDataFrame(sorted(delivered), "batch_no bigint, t int, rows bigint")
 
 
@@ -121,23 +144,38 @@ def replay_by_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_tick_frames(log: DataFrame, root: str) -> DataFrame:
-    """Replay ``log`` by tick and publish each tick's record frame as one message per micro-batch."""
-    spark = log.sparkSession
-    path, schema = _stage_ticks(log, root)
-    out = FileTopic(f"{root}/frames")
-
-    def publish_frame(batch: DataFrame, batch_id: int) -> None:
-        f = frames.tick_frames_records(batch)
-        publish(f.select(F.col("t").cast("string").alias("key"), F.col("frame").alias("value")), out, batch_id)
+    """Replay ``log`` by tick, publishing each tick's record frame as one message per micro-batch.
 
-    run_replay(replay_stream(spark, path, schema), f"{root}/checkpoint", publish_frame)
-    msgs = read_topic(spark, out)
-    return msgs.select("key", F.col("key").cast("int").alias("t"), F.col("value").alias("frame"), "batch")
+    The frames are built once for all ticks by a distributed aggregate and
+    staged one file per tick; the stream then publishes them in tick order,
+    one per micro-batch, through Spark's exactly-once file sink (its metadata
+    log records each committed batch). Returns the published messages:
+    key (the tick as text), t and frame.
+    """
+    spark = log.sparkSession
+    framed = frames.tick_frames_records(log).select(F.col("t").cast("string").alias("key"), "frame", "t")
+    stage_in_order(framed, f"{root}/staged", "t")
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("frame", T.StringType()),
+                           T.StructField("t", T.IntegerType())])
+    out = f"{root}/frames"
+    with listing_parallelism(spark):
+        q = (
+            replay_stream(spark, f"{root}/staged", schema)
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {q.exception()}")
+    return spark.read.schema(schema).parquet(out).select("key", "t", "frame")
 
 
 def stream_tick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingestion log replayed by tick, each tick's record frame published as one message."""
-    return replay_tick_frames(ingestion_log(spark, tables_dir), work_dir(spark, "tick-frames")).drop("batch")
+    return replay_tick_frames(ingestion_log(spark, tables_dir), work_dir(spark, "tick-frames"))
 
 
 def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str = "10 minutes",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 from celltrace.schemas import INGESTION_SCHEMA
@@ -28,14 +29,17 @@ def test_one_tick_per_micro_batch(spark):
 
 
 def test_tick_frames_published_per_batch(spark):
-    out = replay.replay_tick_frames(_log(spark), tempfile.mkdtemp(prefix="frames-")).collect()
-    by_t = {r["t"]: (r["batch"], r["key"], json.loads(r["frame"])) for r in out}
-    assert sorted(by_t) == [0, 1, 5]
-    assert [by_t[t][0] for t in (0, 1, 5)] == [0, 1, 2]
-    assert by_t[0][2] == [{"t": 0, "PhoneId": "10", "x": 3.0, "y": None},
+    root = tempfile.mkdtemp(prefix="frames-")
+    out = replay.replay_tick_frames(_log(spark), root).collect()
+    by_t = {r["t"]: (r["key"], json.loads(r["frame"])) for r in out}
+    assert sorted(by_t) == [0, 1, 5] and all(by_t[t][0] == str(t) for t in by_t)
+    # The sink's log holds one committed micro-batch per tick.
+    logged = os.listdir(os.path.join(root, "frames", "_spark_metadata"))
+    assert sorted(f for f in logged if not f.startswith(".")) == ["0", "1", "2"]
+    assert by_t[0][1] == [{"t": 0, "PhoneId": "10", "x": 3.0, "y": None},
                           {"t": 0, "PhoneId": "20", "x": 1.0, "y": 2.0}]
-    assert by_t[1][2] == [{"t": 1, "PhoneId": None, "x": 1.5, "y": 2.5}]
-    assert [e["PhoneId"] for e in by_t[5][2]] == ["10", "10", "30"]
+    assert by_t[1][1] == [{"t": 1, "PhoneId": None, "x": 1.5, "y": 2.5}]
+    assert [e["PhoneId"] for e in by_t[5][1]] == ["10", "10", "30"]
 
 
 def test_chunks_follow_log_order(spark):
