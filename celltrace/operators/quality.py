@@ -81,7 +81,7 @@ def sql_field(i: int) -> str:
     return f"(string_split(value, ','))[{i + 1}]"
 
 
-# Parsed input messages; a view shared by several reference queries.
+# Parsed input messages; a view shared by several expected-result queries.
 PARSED_MESSAGES_SQL = f"""
 SELECT topic_partition, msg_offset, value, arrival_ts,
        {sql_int(sql_field(0))} AS t,

@@ -263,7 +263,7 @@ def watermarked_mean_position(spark, tables_dir):
     return windows.watermarked_window_means(rows, "arrival_minute", 1, 10)
 
 
-# Reference SQL (DuckDB, over views named after the tables) ------------------
+# Expected-result SQL (DuckDB, over views named after the tables) ------------------
 
 ADD_MINUTES_SQL = """
 SELECT DISTINCT t, TIMESTAMP '2024-01-01 00:00:00' + to_minutes(CAST(t AS BIGINT)) AS ts

@@ -187,7 +187,7 @@ def map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return antennas.unionByName(phones)
 
 
-# Reference SQL (DuckDB, over views named after the tables) ------------------
+# Expected-result SQL (DuckDB, over views named after the tables) ------------------
 
 _PARSED = PARSED_MESSAGES_SQL
 

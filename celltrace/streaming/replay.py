@@ -194,7 +194,7 @@ def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str
     )
 
 
-# Reference SQL (DuckDB) for the replays' delivered rows.
+# Expected-result SQL (DuckDB) for the replays' delivered rows.
 
 REPLAY_LOG_IN_CHUNKS_SQL = """
 SELECT CAST((row_number() OVER (ORDER BY t, source_file, line_no) - 1) // 500 AS BIGINT) AS chunk_no,

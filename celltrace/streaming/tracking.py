@@ -122,7 +122,7 @@ def stream_mean_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_changelog(read_changelog(spark, sink, means.schema), ["phone_id"])
 
 
-# Reference SQL (DuckDB): what the folded stream output must equal.
+# Expected-result SQL (DuckDB): what the folded stream output must equal.
 
 TRACK_POSITIONS_STREAM_SQL = TRACK_POSITIONS_SQL
 

@@ -15,7 +15,7 @@ from celltrace.schemas import MESSAGE_FIELDS
 INT_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
-def ref_field(text, type_name):
+def rule_field(text, type_name):
     if text is None:
         return None
     s = text.strip(WHITESPACE_CHARS)
@@ -31,7 +31,7 @@ def ref_field(text, type_name):
     return v if lo <= v <= hi else None
 
 
-def ref_clock(text):
+def rule_clock(text):
     if text is None:
         return None
     s = text.strip(WHITESPACE_CHARS)
@@ -43,13 +43,13 @@ def ref_clock(text):
         return None
 
 
-def ref_parse(line):
+def rule_parse(line):
     parts = line.split(",") if line is not None else []
     def get(i):
         return parts[i] if i < len(parts) else None
 
-    out = [ref_field(get(i), t) for i, (_, t) in enumerate(MESSAGE_FIELDS)]
-    out.append(get(7) if ref_clock(get(7)) is not None else None)
+    out = [rule_field(get(i), t) for i, (_, t) in enumerate(MESSAGE_FIELDS)]
+    out.append(get(7) if rule_clock(get(7)) is not None else None)
     return tuple(out)
 
 
@@ -76,8 +76,8 @@ LINE = st.one_of(
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(LINE, min_size=50, max_size=150))
-def test_parse_matches_reference(spark, lines):
+def test_parse_matches_plain_python_rules(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = {r["i"]: tuple(r)[1:] for r in parse_delimited(df, keep=["i"]).collect()}
     for i, line in enumerate(lines):
-        assert got[i] == ref_parse(line), (line, got[i], ref_parse(line))
+        assert got[i] == rule_parse(line), (line, got[i], rule_parse(line))
