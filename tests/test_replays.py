@@ -11,6 +11,7 @@ from celltrace.streaming import replay
 
 
 def _log(spark):
+    # Made-up ingestion-log rows for the test: a tick gap, repeats and nulls.
     rows = [
         (5, 1, 0, 30, 5000.0, 6000.0, 9, "01-01-2024 00:02:00"),
         (0, 1, 0, 20, 1000.0, 2000.0, 7, "01-01-2024 00:00:00"),

@@ -51,6 +51,7 @@ def test_watermark_drops_late_rows_and_appends_closed_windows(spark):
 
 
 def test_upsert_is_idempotent_and_order_free(spark):
+    # Made-up store documents for the test, one key stored twice.
     store = spark.createDataFrame(
         [("1", 1.0, 1.0, "a", BASE), ("1", 9.0, 9.0, "dup", BASE), ("2", None, None, None, BASE)],
         "phone_key string, x double, y double, label string, updated_at timestamp",

@@ -12,7 +12,7 @@ from celltrace.functions.parsing import parse_delimited
 from celltrace.operators import basic, counts, ranking, windows
 from celltrace.schemas import LOG_SCHEMA
 
-# seq, t, antenna, code, phone, x, y, tile
+# Made-up event log for the test: seq, t, antenna, code, phone, x, y, tile.
 ROWS = [
     (1, 0, 1, 0, 10, 600000.0, 649000.0, 111),
     (2, 0, 2, 0, 11, 600000.0, 649000.0, 111),
