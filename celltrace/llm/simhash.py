@@ -48,6 +48,11 @@ def longs(values) -> Column:
     return F.array(*[F.lit(signed(v)).cast("long") for v in values])
 
 
+def flipped(value: Column, flips: list[int]) -> Column:
+    """The value with each of these masks flipped."""
+    return F.transform(longs(flips), lambda flip: value.bitwiseXOR(flip))
+
+
 def with_neighbours(points: DataFrame) -> DataFrame:
     """Leave out fingerprints that surely have none within 3 bits.
 
@@ -59,7 +64,7 @@ def with_neighbours(points: DataFrame) -> DataFrame:
         block = ((1 << BLOCK) - 1) << b
         flips = [0] + [1 << i for i in range(BITS) if not block >> i & 1]
         kept = F.col("fp").bitwiseAND(F.lit(signed(~block))).bitwiseOR(F.lit(signed((0xA5C3 + b << b) & block)))
-        variants.append(F.transform(longs(flips), lambda flip, kept=kept: kept.bitwiseXOR(flip)))
+        variants.append(flipped(kept, flips))
     met = points.select("fp", F.explode(F.concat(*variants)).alias("variant"))
     # A group holds distinct fingerprints near one variant, a number that the bits bound.
     return met.selectExpr("fp", "min(fp) over (partition by variant) as lo", "max(fp) over (partition by variant) as hi").where(

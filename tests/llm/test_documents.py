@@ -252,6 +252,11 @@ def test_links_join_all_close_fingerprints(spark, most):
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def test_lone_fingerprints_are_left_out(spark):
+    points = spark.createDataFrame([(0,), (7 << 20,), (2**40 - 1,), (0x0F0F0F0F0F0F0F0F,)], "fp long")
+    assert sorted(r.fp for r in simhash.with_neighbours(points).collect()) == [0, 7 << 20]
+
+
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = simhash.first_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
