@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections import Counter
 from collections.abc import Callable
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,7 +30,8 @@ RULES: dict[str, Callable[[bytes, list[bytes]], bool]] = {
     "capitals": lambda text, words: len(text) - len(text.translate(None, UPPER)) > 0.4 * sum(map(len, words)),
     "long_words": lambda text, words: not 2 * len(words) <= sum(map(len, words)) <= 20 * len(words),
     "one_word": lambda text, words: max(Counter(words).values(), default=0) > 0.3 * len(words),
-    "repeated_lines": lambda text, words: repeated_lines(text) > 0.3 * (text.count(b"\n") + 1),
+    "doubled_words": lambda text, words: sum(map(eq, words, words[1:])) > 0.2 * len(words),
+    "repeated_lines": lambda text, words: repeated_lines(text) > 0.6 * (text.count(b"\n") + 1),
 }
 
 
