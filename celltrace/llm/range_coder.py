@@ -20,30 +20,30 @@ import numpy as np
 
 MAGIC = b"CMR1"
 BLOCK_IDS = 512
-SHARE_BITS, MIX_BITS, SLOT_BITS = 20, 6, 10
+SHARE_BITS, MIX_BITS, SLOT_BITS = 20, 6, 9
 TOP, BOTTOM, UNIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
 # Weight of a prediction, of 64, by the length of its run of hits (0: nothing seen yet).
 TRUST = np.array([0, 8, 28, 42, 50, 55, 58, 60], dtype=np.int64)
+# The run's length after a miss (first 8; a short run's id is replaced) and after a hit.
+NEXT_RUN = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], dtype=np.int32)
 
 
 class Predictor:
-    """The id that last followed a context, with the length of its run of hits; one table per lane."""
+    """The id that last followed a context, with the length of its run of hits in the low 3 bits; one table per lane."""
 
     def __init__(self, lanes: int):
         self.base = np.arange(lanes, dtype=np.int64) << SLOT_BITS
-        self.guess = np.zeros(lanes << SLOT_BITS, dtype=np.int32)
-        self.hits = np.zeros(lanes << SLOT_BITS, dtype=np.int8)
+        self.slots = np.zeros(lanes << SLOT_BITS, dtype=np.int32)
 
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.at = self.base[: len(context)] + ((context * 0x9E3779B1 >> 12) & ((1 << SLOT_BITS) - 1))
-        self.seen, self.run = self.guess[self.at].astype(np.int64), self.hits[self.at]
+        slot = self.slots[self.at]
+        self.seen, self.run = slot >> 3, slot & 7
         return self.seen, TRUST[self.run]
 
     def learn(self, ids: np.ndarray) -> None:
         hit = self.seen == ids
-        keep = hit | (self.run > 2)
-        self.guess[self.at] = np.where(keep, self.seen, ids)
-        self.hits[self.at] = np.where(hit, np.minimum(self.run + 1, len(TRUST) - 1), np.where(keep, self.run // 2, 1))
+        self.slots[self.at] = np.where(hit | (self.run > 2), self.seen << 3 | NEXT_RUN[self.run + 8 * hit], ids << 3 | 1)
 
 
 class Model:
@@ -71,7 +71,7 @@ class Model:
         plain = part - self.w1 * (part >= from1 + n1) - self.w2 * (part >= from2 + n2)
         is1, is2 = (part >= from1) & (part < from1 + n1), (part >= from2) & (part < from2 + n2)
         plain = np.where(is1 | is2, 0, plain // self.w0)
-        return np.where(is1, self.g1, np.where(is2, self.g2, owner[plain]))
+        return np.where(is1, self.g1, np.where(is2, self.g2, owner[plain])).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         self.one.learn(ids)
@@ -102,6 +102,8 @@ def encode_frame(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
     if not n:
         return MAGIC + struct.pack("<III", 0, block, 0)
     ids = ids.astype(np.int64)
+    if ids.max() >= 1 << 28:
+        raise ValueError("ids must be below 2^28")
     counts = np.bincount(ids)
     present = np.flatnonzero(counts)
     if len(present) >= 1 << SHARE_BITS - 1:

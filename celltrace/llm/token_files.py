@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 from pyspark import TaskContext
@@ -29,31 +30,53 @@ WORD_AND_MARKS = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
 class WordTokens:
     """Ids by word, so that the tokenizer sees each word once.
 
-    Right for tokenizers that split at white space first and ignore case, which
-    holds when ``check`` passes.
+    Right for tokenizers that split at white space first, ignore case and mark
+    the last token of a word; others are refused.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         for text in ("Ab, cD!\n\tx.  y's a-b?", "", " q 1,2;; É. "):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != np.frombuffer(self.encode([text.encode()])[0], "<u4").tolist():
                 raise ValueError("this tokenizer doesn't encode word by word")
 
+    def look_up(self, words: list[bytes]) -> None:
+        """Add unknown words. Those of letters alone are one token run each, so they go through the tokenizer together."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [i for i, t in enumerate(texts) if t.isalpha() and (t.isascii() or normalize("NFC", t).lower().isalpha())]
+        ids = np.array(self.tokenizer.encode("\n".join(texts[i] for i in plain), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
+        if len(ends) == len(plain):
+            raw, last = ids.tobytes(), 0
+            for i, end in zip(plain, (4 * ends).tolist()):
+                self.known[words[i]] = raw[last:end]
+                last = end
+        rest = [i for i, w in enumerate(words) if w not in self.known]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+            self.known[words[i]] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > MOST_CACHED:
+            self.known = {}
         # Special tokens such as <|name|> are the one thing that depends on case.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        known = self.known if len(self.known) < MOST_CACHED else {}
-        self.known = known
-        new = {w for words in split for w in words if w not in known}
-        parts = {w: m.groups() if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in new}
-        fresh = list({p for ps in parts.values() for p in ps if p not in known})
-        found = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in fresh], add_special_tokens=False)
-        known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(fresh, found))
-        known.update((w, b"".join(known[p] for p in ps)) for w, ps in parts.items() if len(ps) > 1)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] if None in row else () for row in found]
+        new = {words[i] for words, own in zip(split, gaps) for i in own}
+        if new:
+            parts = {w: m.groups() if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in new}
+            self.look_up(list({p for ps in parts.values() for p in ps if p not in self.known}))
+            self.known.update((w, b"".join(map(self.known.__getitem__, ps))) for w, ps in parts.items() if len(ps) > 1)
+        for words, row, own in zip(split, found, gaps):
+            for i in own:
+                row[i] = self.known[words[i]]
+        return [b"".join(row) for row in found]
 
 
 @lru_cache(maxsize=1)
