@@ -16,8 +16,8 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def decode_text(c: Column) -> Column:
-    """Payload bytes to UTF-8 text; text passes through, null stays null."""
-    return F.decode(c, "UTF-8")
+    """Payload bytes to UTF-8 text; text passes through, null stays null, invalid bytes become U+FFFD."""
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def decode_payload(df: DataFrame, value_col: str = "value", out: str = "text") -> DataFrame:

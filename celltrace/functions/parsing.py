@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from celltrace.schemas import CLOCK_FORMAT, MESSAGE_FIELDS
+from celltrace.schemas import CLOCK_FIELD, CLOCK_FORMAT, MESSAGE_FIELDS
 
 # Unicode white space (the White_Space property): the characters trimmed from field ends.
 WHITESPACE_CHARS = (
@@ -42,12 +42,6 @@ def strict_integer(c: Column, type_name: str = "int") -> Column:
     return _integer(strip_space(c), type_name)
 
 
-def strict_double(c: Column) -> Column:
-    """Text to a finite double, null for blanks, words, NaN, infinities and overflow."""
-    s = strip_space(c)
-    d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
-
 
 def clock_text_to_timestamp(c: Column) -> Column:
     """'MM-dd-yyyy HH:mm:ss' text (edges trimmed) to a timestamp; other shapes give null."""
@@ -59,8 +53,8 @@ def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None,
     """Split each message line into typed event fields, bad or missing fields as nulls.
 
     Fields 1-7 are the event (see ``MESSAGE_FIELDS``); field 8 is the clock
-    text as sent, kept only when it reads as a clock time, so a header line
-    gives nulls throughout. Extra fields are ignored. ``keep`` names input
+    text as sent, whatever its form. It is null only if absent, blank or the
+    column's own name, so a header line gives nulls throughout. Extra fields are ignored. ``keep`` names input
     columns carried through. With ``diagnostics`` the result also has
     ``n_fields`` (the number of comma fields, 9 standing for "more than
     eight") and ``event_time``.
@@ -86,7 +80,7 @@ def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None,
             typed.append(F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double")).alias(f"_d{i}"))
         else:
             typed.append(_integer(s, type_name).alias(name))
-    cast = fields.select(*keep, "_n", "_raw_clock", *typed, _clock(F.col(f"_s{n}")).alias("_event_time"))
+    cast = fields.select(*keep, "_n", "_raw_clock", f"_s{n}", *typed, _clock(F.col(f"_s{n}")).alias("_event_time"))
     out = []
     for i, (name, type_name) in enumerate(MESSAGE_FIELDS):
         if type_name == "double":
@@ -94,7 +88,8 @@ def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None,
             out.append(F.when(F.abs(d) < F.lit(float("inf")), d).alias(name))
         else:
             out.append(F.col(name))
-    out.append(F.when(F.col("_event_time").isNotNull(), F.col("_raw_clock")).alias("timestamp"))
+    sent = (F.col(f"_s{n}") != "") & (F.col(f"_s{n}") != CLOCK_FIELD)
+    out.append(F.when(sent, F.col("_raw_clock")).alias("timestamp"))
     if diagnostics:
         out += [F.col("_n").cast("int").alias("n_fields"), F.col("_event_time").alias("event_time")]
     return cast.select(*keep, *out)
@@ -103,8 +98,3 @@ def parse_delimited(df, value_col: str = "value", keep: list[str] | None = None,
 def parse_timestamp(df, column: str = "timestamp", out: str = "event_time"):
     """Add ``out``, the clock text of ``column`` parsed as a UTC timestamp, or null."""
     return df.withColumn(out, clock_text_to_timestamp(F.col(column)))
-
-
-def is_detach_or_unknown(code: Column) -> Column:
-    """True for detach events and for events without a code."""
-    return code.isNull() | (code == 1)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from celltrace.functions.codec import KEEP_NULLS
 from celltrace.functions.coords import to_km
+from celltrace.operators.basic import with_global_position
+from celltrace.operators.joins import join_dimension
 
 # Element order inside a frame: phone id, then x, then y, ascending, nulls first.
 _SORT_FIELDS = ["phone_id", "x", "y"]
 
+# Records in one part of a split frame.
+RECORDS_PER_PART = 10
+
 # Schema of one record of a record frame.
 RECORD_FRAME_SCHEMA = "array<struct<t:int,PhoneId:string,x:double,y:double>>"
 
@@ -53,6 +58,22 @@ def tick_frames_records(log: DataFrame) -> DataFrame:
     return g.select("t", F.to_json(records, KEEP_NULLS).alias("frame"))
 
 
+def tick_frame_parts(log: DataFrame, records: int = RECORDS_PER_PART) -> DataFrame:
+    """Record frames in parts of at most ``records`` records, so a busy tick is many rows instead of a huge one.
+
+    Rows are numbered in frame order across all tasks; no task has to hold a whole tick.
+    """
+    rows = log.where(F.col("t").isNotNull()).select("t", "phone_id", "x", "y")
+    order = [F.col(c).asc_nulls_first() for c in ("t", *_SORT_FIELDS)]
+    numbered = with_global_position(rows, order, start=0)
+    firsts = numbered.groupBy("t").agg(F.min("position").alias("_first"))
+    placed = join_dimension(numbered, firsts, "t").withColumn("part", F.floor((F.col("position") - F.col("_first")) / records).cast("int"))
+    record = F.struct("position", F.struct("t", F.col("phone_id").cast("string").alias("PhoneId"), to_km(F.col("x")).alias("x"),
+                                           to_km(F.col("y")).alias("y")).alias("record"))
+    parts = placed.groupBy("t", "part").agg(F.array_sort(F.collect_list(record)).alias("records"))
+    return parts.select("t", "part", F.to_json(F.transform("records", lambda r: r["record"]), KEEP_NULLS).alias("frame"))
+
+
 def tick_frames_columnar(log: DataFrame) -> DataFrame:
     """One JSON object {x, y, text, time} of aligned arrays (km) per tick."""
     g = _sorted_rows(log.where(F.col("t").isNotNull()), ["timestamp"])

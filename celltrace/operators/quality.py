@@ -91,7 +91,7 @@ SELECT topic_partition, msg_offset, value, arrival_ts,
        {sql_double(sql_field(4))} AS x,
        {sql_double(sql_field(5))} AS y,
        {sql_int(sql_field(6))} AS tile_id,
-       CASE WHEN {sql_clock(sql_field(7))} IS NOT NULL THEN {sql_field(7)} END AS timestamp,
+       CASE WHEN {sql_strip(sql_field(7))} NOT IN ('', 'timestamp') THEN {sql_field(7)} END AS timestamp,
        {sql_clock(sql_field(7))} AS event_time,
        len(string_split(value, ',')) AS n_fields
 FROM feed_messages

@@ -64,6 +64,12 @@ def keep_first(df: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*df.columns)
 
 
+def antenna_sites_at(registry: DataFrame, tick: int) -> DataFrame:
+    """Each antenna's registration that holds at ``tick``: the newest not after it."""
+    site = F.max(F.struct("t", "x", "y", "mno_id", "tile_id")).alias("site")
+    return registry.where(F.col("t") <= tick).groupBy("antenna_id").agg(site).select("antenna_id", "site.*")
+
+
 def antenna_map(df: DataFrame) -> DataFrame:
     """Approximate antenna locations by three ordered de-duplication passes.
 

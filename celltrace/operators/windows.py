@@ -1,14 +1,13 @@
-"""Event-time windows over parsed messages: tumbling, sliding and watermarked means."""
+"""Event-time windows over parsed messages: tumbling and sliding means."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrace.functions.coords import to_km
 from celltrace.functions.parsing import parse_delimited
 from celltrace.operators.basic import drop_detach_events
-from celltrace.operators.joins import join_dimension
 
 
 def kept_timed_rows(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -26,34 +25,3 @@ def windowed_mean(rows: DataFrame, size: str, slide: str | None = None,
         .agg(to_km(F.avg("x")).alias("x"), to_km(F.avg("y")).alias("y"))
         .select("phone_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "x", "y")
     )
-
-
-def watermarked_window_means(rows: DataFrame, batch_col: str, size_minutes: int,
-                             delay_minutes: int, time_col: str = "event_time") -> DataFrame:
-    """What an append-mode watermarked stream emits, computed over a stored table.
-
-    ``batch_col`` orders the micro-batches the stream would have seen. The
-    watermark of a batch is ``delay`` below the greatest event time of all
-    earlier batches; a row whose window ends at or before it is dropped. A
-    window is emitted once the final watermark (``delay`` below the greatest
-    event time overall) reaches its end. The per-batch maxima form a table of
-    one row per batch, so the running maximum never touches the event rows;
-    the rows get their batch's watermark through a size-checked dimension join.
-    """
-    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(delay_minutes))
-    per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
-    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = per_batch.select(
-        batch_col,
-        (F.max("_batch_max").over(earlier) - delay).alias("_watermark"),
-        (F.max("_batch_max").over(everything) - delay).alias("_final"),
-    )
-    timed = join_dimension(rows, marks, batch_col).withColumn("_w", F.window(time_col, f"{size_minutes} minutes"))
-    on_time = timed.where(F.col("_watermark").isNull() | (F.col("_w.end") > F.col("_watermark")))
-    return (
-        on_time.groupBy("phone_id", F.col("_w"))
-        .agg(to_km(F.avg("x")).alias("x"), to_km(F.avg("y")).alias("y"), F.max("_final").alias("_final"))
-        .where(F.col("_w.end") <= F.col("_final"))
-        .select("phone_id", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "x", "y")
-    )

@@ -254,13 +254,14 @@ def sliding_mean_position(spark, tables_dir):
     return windows.windowed_mean(windows.kept_timed_rows(feed(spark, tables_dir)), "2 minutes", "1 minute")
 
 
-def watermarked_mean_position(spark, tables_dir):
-    """One-minute windowed means as a 10-minute-watermark append stream would emit them,
-    its micro-batches being the arrival minutes of the input topic."""
-    use_utc(spark)
-    rows = windows.kept_timed_rows(feed(spark, tables_dir), keep=["arrival_ts"])
-    rows = rows.withColumn("arrival_minute", F.date_trunc("minute", F.col("arrival_ts")))
-    return windows.watermarked_window_means(rows, "arrival_minute", 1, 10)
+def tick_frames_records_sharded(spark, tables_dir):
+    """Per-tick record frames in parts of ten records."""
+    return frames.tick_frame_parts(logs(spark, tables_dir))
+
+
+def antenna_sites_at_tick(spark, tables_dir):
+    """The registered site of each antenna halfway through the log."""
+    return ranking.antenna_sites_at(read_table(spark, tables_dir, "antenna_registry"), REFRESH_SPLIT_TICK)
 
 
 # Expected-result SQL (DuckDB, over views named after the tables) ------------------
@@ -334,25 +335,9 @@ FROM (
 ) GROUP BY phone_id, window_start
 """
 
-WATERMARKED_MEAN_POSITION_SQL = f"""
-WITH kept AS (
-  SELECT *, date_trunc('minute', arrival_ts) AS arrival_minute,
-         time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start
-  FROM ({_KEPT_TIMED_SQL})
-), batches AS (
-  SELECT arrival_minute, max(event_time) AS batch_max FROM kept GROUP BY arrival_minute
-), marks AS (
-  SELECT arrival_minute,
-         max(batch_max) OVER (ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-           - INTERVAL 10 MINUTE AS watermark
-  FROM batches
-), final AS (SELECT max(event_time) - INTERVAL 10 MINUTE AS final_mark FROM kept)
-SELECT phone_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
-       avg(x) / 1000 AS x, avg(y) / 1000 AS y
-FROM kept JOIN marks USING (arrival_minute)
-WHERE watermark IS NULL OR window_start + INTERVAL 1 MINUTE > watermark
-GROUP BY phone_id, window_start
-HAVING window_start + INTERVAL 1 MINUTE <= (SELECT final_mark FROM final)
+ANTENNA_SITES_AT_TICK_SQL = """
+SELECT antenna_id, t, x, y, mno_id, tile_id FROM antenna_registry WHERE t <= 2160
+QUALIFY row_number() OVER (PARTITION BY antenna_id ORDER BY t DESC) = 1
 """
 
 EXPLODE_FRAMES_SQL = f"""

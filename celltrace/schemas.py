@@ -58,6 +58,9 @@ MESSAGE_HEADER = "t,AntennaId,EventCode,PhoneId,x,y,TileId,timestamp"
 # Clock text of the ingestion log and of input messages (Spark datetime pattern).
 CLOCK_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
+# Name of the clock field, as header lines have it.
+CLOCK_FIELD = "timestamp"
+
 # Default clock base: tick 0 of a simulation run.
 DEFAULT_BASE_TIME = "2024-01-01 00:00:00"
 
@@ -77,14 +80,3 @@ MESSAGE_FIELDS = [
     ("y", "double"),
     ("tile_id", "int"),
 ]
-
-# A message on a topic as stored in a file-backed topic or read from Kafka.
-TOPIC_SCHEMA = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-    ]
-)

@@ -17,6 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_files(folder: str, name: str) -> str:
+    """Path of a table for a file stream, whether the table is one file or a folder of files.
+
+    Written as a pattern that matches only this name, since a stream refuses a plain path to a single file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def scan_event_files(spark: SparkSession, folder: str, schema: T.StructType = EVENT_SCHEMA,
                      name_glob: str = EVENT_FILE_GLOB) -> DataFrame:
     """All per-antenna event files under ``folder``, in every subfolder, as one table.
@@ -55,12 +63,15 @@ def scan_csv_dialect(spark: SparkSession, path: str, sep: str = ";", quote: str
     """A CSV with its own separator and quote character; header names become snake_case.
 
     ``types`` casts named columns (after renaming), for example person ids to BIGINT.
+    Types are inferred, at the cost of another pass, only where ``types`` leaves some open.
     """
+    names = spark.read.option("header", True).option("sep", sep).option("quote", quote).csv(path).columns
+    infer = not {snake_case(n) for n in names} <= set(types or {})
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("quote", quote)
-        .option("inferSchema", True)
+        .option("inferSchema", infer)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

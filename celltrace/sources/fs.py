@@ -52,6 +52,10 @@ def set_modification_times(spark: SparkSession, files: list[str], start_ms: int,
     for i, f in enumerate(files):
         fs, p = _fs(spark, f)
         fs.setTimes(p, start_ms + i * step_ms, -1)
+    if files:
+        fs, p = _fs(spark, files[-1])
+        if fs.getFileStatus(p).getModificationTime() != start_ms + (len(files) - 1) * step_ms:
+            raise RuntimeError("this file system can't set modification times, so files can't be replayed in order")
 
 
 def commit_folder(spark: SparkSession, final_path: str, write) -> bool:
@@ -65,7 +69,8 @@ def commit_folder(spark: SparkSession, final_path: str, write) -> bool:
     if path_exists(spark, final_path):
         return False
     parent, name = final_path.rstrip("/").rsplit("/", 1)
-    tmp = f"{parent}/_attempt-{name}-{uuid.uuid4().hex[:12]}"
+    # Readers skip a name that starts with '_' only if it has no '='.
+    tmp = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
     write(tmp)
     fs, src = _fs(spark, tmp)
     dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final_path)

@@ -108,32 +108,9 @@ def read_message_stream(spark: SparkSession, topic, max_files_per_trigger: int |
     return reader.parquet(topic.path)
 
 
-def read_messages(spark: SparkSession, topic) -> DataFrame:
-    """The whole input topic as a batch table (same columns as the stream)."""
-    if isinstance(topic, KafkaTopic):
-        return _from_kafka(_kafka_reader(spark.read, topic).option("endingOffsets", "latest").load())
-    return spark.read.schema(FEED_SCHEMA).parquet(topic.path)
-
-
-def stage_feed(messages: DataFrame, topic: FileTopic, files: int = 8) -> None:
-    """Lay stored messages out as a file-backed topic of about ``files`` files.
-
-    Files split the offsets of each partition into contiguous ranges, so a
-    stream reading one file per trigger sees offsets in ascending order within
-    a partition. Later calls append more files to the same topic.
-    """
-    bounds = messages.groupBy("topic_partition").agg(F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi"))
-    span = F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(1))
-    seg = F.least(F.floor((F.col("msg_offset") - F.col("_lo")) * files / span), F.lit(files - 1)).cast("int")
-    # One row per topic partition: a bounded broadcast.
-    staged = messages.join(F.broadcast(bounds), "topic_partition").withColumn("_seg", seg)
-    (
-        staged.repartition(files, "_seg")
-        .sortWithinPartitions("topic_partition", "msg_offset")
-        .drop("_lo", "_hi", "_seg")
-        .write.mode("append")
-        .parquet(topic.path)
-    )
+def append_messages(messages: DataFrame, topic: FileTopic) -> None:
+    """Add stored messages to a file-backed topic, as many files as the table has partitions."""
+    messages.write.mode("append").parquet(topic.path)
 
 
 def publish(messages: DataFrame, topic, batch_id: int = 0) -> None:

@@ -1,4 +1,4 @@
-"""Replays: a stored log fed to a stream in fixed chunks or one tick per micro-batch,
+"""Replays: a stored log fed to a stream in fixed chunks or spans of ticks,
 and the watermarked windowed mean for live streams.
 
 A file stream takes files in modification-time order, so a replay stages one
@@ -15,29 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from celltrace.functions.coords import to_km
-from celltrace.operators import frames
 from celltrace.operators.basic import with_global_position
+from celltrace.operators.quality import PARSED_MESSAGES_SQL
+from celltrace.operators.windows import kept_timed_rows
 from celltrace.plans.analytics import ingestion_log
-from celltrace.session import work_dir
+from celltrace.session import use_utc, work_dir
 from celltrace.sources.files import listing_parallelism, read_table
 from celltrace.sources.fs import data_files, set_modification_times
-from celltrace.sources.topics import FileTopic, publish, read_topic
 from celltrace.streaming.runner import changelog_writer, read_changelog, run_available
 
 CHUNK_ROWS = 500
+TICKS_PER_BATCH = 60
+ARRIVAL_HOURS = 6
 
 
 def stage_in_order(df: DataFrame, path: str, by: str) -> None:
     """Write one file per value of ``by`` (folders ``by=value``), file times in value order.
 
-    The shuffle by value has a fixed width, so adaptive execution cannot merge
-    it into a few tasks that each write thousands of folders.
+    The shuffle by value has the session's width, which adaptive execution may
+    not lower, since a few tasks would then write thousands of folders each.
     """
     spark = df.sparkSession
     (
-        df.repartition(spark.sparkContext.defaultParallelism, by)
+        df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), by)
         .write.mode("errorifexists")
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(by)
         .parquet(path)
     )
@@ -88,94 +89,39 @@ def replay_log_in_chunks(spark: SparkSession, tables_dir: str, chunk_rows: int =
     return replay_chunks(rows, work_dir(spark, "chunk-replay"), chunk_rows).drop("staged_chunk")
 
 
-def _stage_ticks(log: DataFrame, root: str) -> tuple[str, T.StructType]:
-    stage_in_order(log.where(F.col("t").isNotNull()), f"{root}/staged", "t")
-    data = [f for f in log.schema.fields if f.name != "t"]
-    return f"{root}/staged", T.StructType([*data, T.StructField("t", T.IntegerType())])
+def replay_tick_spans(log: DataFrame, root: str, ticks: int = TICKS_PER_BATCH) -> DataFrame:
+    """Replay ``log`` in spans of ``ticks`` ticks, one span per micro-batch, ascending, the last tick included.
 
-
-def replay_ticks(log: DataFrame, root: str) -> DataFrame:
-    """Replay ``log`` one tick per micro-batch, ticks ascending; one summary row per batch.
-
-    Each micro-batch's tick and row count are observed metrics of the stream
-    itself (computed inside the batch's own job, reported with its progress),
-    so a batch runs a single job and nothing but the summary reaches the
-    driver. The summaries, one per tick, form the result.
+    Spans without rows make no batch. Returns one row per batch, counted from the
+    rows that it delivered: batch_no, first_t, last_t and rows.
     """
     spark = log.sparkSession
-    path, schema = _stage_ticks(log, root)
-    ticks = len(data_files(spark, path))
-    observed = replay_stream(spark, path, schema).observe(
-        "tick", F.min("t").alias("t"), F.max("t").alias("t_max"), F.count(F.lit(1)).alias("rows")
-    )
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(ticks + 10))
-    try:
-        with listing_parallelism(spark):
-            q = (
-                observed.writeStream.format("noop")
-                .option("checkpointLocation", f"{root}/checkpoint")
-                .trigger(availableNow=True)
-                .start()
-            )
-            q.awaitTermination()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    if q.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {q.exception()}")
-    delivered = []
-    for p in q.recentProgress:
-        m = p.observedMetrics.get("tick")
-        if m is None or not m["rows"]:
-            continue
-        if m["t"] != m["t_max"]:
-            raise RuntimeError(f"micro-batch {p.batchId} holds ticks {m['t']}..{m['t_max']}")
-        delivered.append((p.batchId, m["t"], m["rows"]))
-    return spark.createDataFrame(sorted(delivered), "batch_no bigint, t int, rows bigint")
-
-
-def replay_by_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingestion log replayed one tick per micro-batch, ticks ascending, the last included."""
-    return replay_ticks(ingestion_log(spark, tables_dir), work_dir(spark, "tick-replay"))
-
-
-def replay_tick_frames(log: DataFrame, root: str) -> DataFrame:
-    """Replay ``log`` by tick, publishing each tick's record frame as one message per micro-batch.
-
-    The frames are built once for all ticks by a distributed aggregate and
-    staged one file per tick; the stream then publishes them in tick order,
-    one per micro-batch, through Spark's exactly-once file sink (its metadata
-    log records each committed batch). Returns the published messages:
-    key (the tick as text), t and frame.
+    rows = log.where(F.col("t").isNotNull()).withColumn("span", F.floor(F.col("t") / ticks).cast("long"))
+    stage_in_order(rows, f"{root}/staged", "span")
+    delivered = f"{root}/delivered"
+    run_replay(replay_stream(spark, f"{root}/staged", rows.schema), f"{root}/checkpoint", changelog_writer(delivered))
+    return read_changelog(spark, delivered, rows.schema).groupBy(F.col("batch").alias("batch_no")).agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("rows"))
+
+
+def replay_by_tick_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log replayed an hour of ticks per micro-batch."""
+    return replay_tick_spans(ingestion_log(spark, tables_dir), work_dir(spark, "tick-replay"))
+
+
+def watermarked_mean_by_arrival(spark: SparkSession, tables_dir: str, hours: int = ARRIVAL_HOURS) -> DataFrame:
+    """Windowed means of an append-mode stream with a watermark, fed with ``hours`` of arrivals per micro-batch.
+
+    Rows for windows behind the watermark are dropped. A window is output once, when the watermark passes its end.
     """
-    spark = log.sparkSession
-    framed = frames.tick_frames_records(log).select(F.col("t").cast("string").alias("key"), "frame", "t")
-    stage_in_order(framed, f"{root}/staged", "t")
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("frame", T.StringType()),
-                           T.StructField("t", T.IntegerType())])
-    out = f"{root}/frames"
-    with listing_parallelism(spark):
-        q = (
-            replay_stream(spark, f"{root}/staged", schema)
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", f"{root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {q.exception()}")
-    return spark.read.schema(schema).parquet(out).select("key", "t", "frame")
-
-
-def stream_tick_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingestion log replayed by tick, each tick's record frame published as one message."""
-    return replay_tick_frames(ingestion_log(spark, tables_dir), work_dir(spark, "tick-frames"))
+    use_utc(spark)
+    root = work_dir(spark, "watermarked")
+    rows = kept_timed_rows(read_table(spark, tables_dir, "feed_messages"), keep=["arrival_ts"]).select(
+        "phone_id", "event_time", "x", "y", F.floor(F.unix_timestamp("arrival_ts") / (3600 * hours)).cast("long").alias("span"))
+    stage_in_order(rows, f"{root}/staged", "span")
+    means = watermarked_mean_stream(replay_stream(spark, f"{root}/staged", rows.schema))
+    run_replay(means, f"{root}/checkpoint", changelog_writer(f"{root}/closed"))
+    return read_changelog(spark, f"{root}/closed", means.schema).drop("batch")
 
 
 def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str = "10 minutes",
@@ -202,8 +148,25 @@ SELECT CAST((row_number() OVER (ORDER BY t, source_file, line_no) - 1) // 500 AS
 FROM antenna_logs WHERE t IS NOT NULL
 """
 
-REPLAY_BY_TICK_SQL = """
-SELECT CAST(dense_rank() OVER (ORDER BY t) - 1 AS BIGINT) AS batch_no, t, rows FROM (
-  SELECT t, count(*) AS rows FROM antenna_logs WHERE t IS NOT NULL GROUP BY t
+REPLAY_BY_TICK_SPAN_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_t) - 1 AS BIGINT) AS batch_no, first_t, last_t, rows FROM (
+  SELECT min(t) AS first_t, max(t) AS last_t, count(*) AS rows FROM antenna_logs WHERE t IS NOT NULL GROUP BY t // 60
 )
 """
+
+# Ten minutes below the newest event is the watermark that closes windows in the next micro-batch and drops
+# late rows from the one after it.
+WATERMARKED_MEAN_BY_ARRIVAL_SQL = f"""
+WITH kept AS (
+  SELECT phone_id, x, y, event_time, CAST(floor(epoch(arrival_ts) / 21600) AS BIGINT) AS span,
+         date_trunc('minute', event_time) AS window_start
+  FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL AND event_code IS NOT NULL AND event_code <> 1),
+marks AS (
+  SELECT span, max(max(event_time)) OVER (ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 MINUTE AS mark
+  FROM kept GROUP BY span)
+SELECT phone_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end, avg(x) / 1000 AS x, avg(y) / 1000 AS y
+FROM kept JOIN marks USING (span)
+WHERE (mark IS NULL OR window_start + INTERVAL 1 MINUTE > mark)
+  AND window_start + INTERVAL 1 MINUTE <= (SELECT max(event_time) - INTERVAL 10 MINUTE FROM kept)
+GROUP BY phone_id, window_start
+"""

@@ -1,21 +1,23 @@
 """Tracking streams: running mean positions, the input topic reader and restarts.
 
-Each job lays the stored input out as a file-backed topic (a replay of the
-table), runs a checkpointed stream over it to the end of the input, and
-returns what the stream published, folded to the last row per key.
+``start_tracking`` runs until it is stopped. The other jobs run a checkpointed
+stream over the stored input to its end and return what the stream published,
+folded to the last row per key. ``files_per_trigger`` limits a micro-batch to so
+many input files; by default it takes all there are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from celltrace.operators import counts
 from celltrace.plans.publishing import TRACK_POSITIONS_SQL, decode_positions, position_means, position_messages
 from celltrace.schemas import LOG_SCHEMA
 from celltrace.session import work_dir
-from celltrace.sources.files import read_table
-from celltrace.sources.topics import FEED_SCHEMA, FileTopic, fold_last, publish, read_message_stream, read_topic, stage_feed
+from celltrace.sources.files import read_table, table_files
+from celltrace.sources.topics import FEED_SCHEMA, FileTopic, append_messages, fold_last, publish, read_message_stream, read_topic
 from celltrace.streaming.runner import (
     changelog_writer,
     fold_changelog,
@@ -24,35 +26,46 @@ from celltrace.streaming.runner import (
     run_available,
 )
 
-# Replay layout: the stored input is split into this many files, and a
-# micro-batch reads this many files, so every job runs several micro-batches.
-STAGED_FILES = 8
-FILES_PER_TRIGGER = 2
-
-
-def first_half_by_offset(messages: DataFrame) -> DataFrame:
-    """Messages in the first half of each partition's offset range."""
+def halves_by_offset(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages in the first and in the second half of each partition's offset range."""
     bounds = messages.groupBy("topic_partition").agg(F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi"))
     # One row per topic partition: a bounded broadcast.
     joined = messages.join(F.broadcast(bounds), "topic_partition")
-    half = (F.col("msg_offset") - F.col("_lo")) * 2 < (F.col("_hi") - F.col("_lo") + 1)
-    return joined.where(half).select(*messages.columns)
+    first = (F.col("msg_offset") - F.col("_lo")) * 2 < (F.col("_hi") - F.col("_lo") + 1)
+    return joined.where(first).select(*messages.columns), joined.where(~first).select(*messages.columns)
+
 
+def feed_topic(tables_dir: str) -> FileTopic:
+    """The stored feed as a topic; its files are streamed where they are."""
+    return FileTopic(table_files(tables_dir, "feed_messages"))
 
-def second_half_by_offset(messages: DataFrame) -> DataFrame:
-    first = first_half_by_offset(messages).select("topic_partition", "msg_offset")
-    return messages.join(first, ["topic_partition", "msg_offset"], "left_anti").select(*messages.columns)
+
+def start_tracking(spark: SparkSession, topic, out, checkpoint: str, trigger: str = "1 second") -> StreamingQuery:
+    """Start tracking phones live and return the running query.
+
+    Every ``trigger`` interval it publishes the current mean position of each
+    phone with new messages. It runs until the caller stops it, and resumes from
+    the checkpoint.
+    """
+    means = position_means(read_message_stream(spark, topic))
+    return (
+        means.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, i: publish(position_messages(batch), out, i))
+        .trigger(processingTime=trigger)
+        .start()
+    )
 
 
 def publish_positions_stream(spark: SparkSession, topic, out: FileTopic, checkpoint: str,
-                             processing_time: str | None = None) -> None:
+                             processing_time: str | None = None, files_per_trigger: int | None = None) -> None:
     """Running mean position per phone (km) from the input topic, keyed JSON per micro-batch.
 
     Update mode: each micro-batch publishes the current mean of every phone it
     touched. Aggregation state lives in the checkpoint and never expires, so
     late messages always count.
     """
-    stream = read_message_stream(spark, topic, max_files_per_trigger=FILES_PER_TRIGGER)
+    stream = read_message_stream(spark, topic, max_files_per_trigger=files_per_trigger)
     means = position_means(stream)
     run_available(means, checkpoint, lambda b, i: publish(position_messages(b), out, i), "update", processing_time)
 
@@ -61,62 +74,48 @@ def folded_positions(spark: SparkSession, out: FileTopic) -> DataFrame:
     return decode_positions(fold_last(read_topic(spark, out)))
 
 
-def track_positions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def track_positions_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The flagship as a checkpointed stream; the folded output per phone."""
-    root = work_dir(spark, "track-stream")
-    topic, out = FileTopic(f"{root}/feed"), FileTopic(f"{root}/positions")
-    stage_feed(read_table(spark, tables_dir, "feed_messages"), topic, STAGED_FILES)
-    publish_positions_stream(spark, topic, out, f"{root}/checkpoint")
-    return folded_positions(spark, out).select("phone_id", "x", "y")
+    return write_message_stream(spark, tables_dir, files_per_trigger).select("phone_id", "x", "y")
 
 
-def write_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_message_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The position topic written by the tracking stream, folded per key and decoded."""
     root = work_dir(spark, "position-topic")
-    topic, out = FileTopic(f"{root}/feed"), FileTopic(f"{root}/positions")
-    stage_feed(read_table(spark, tables_dir, "feed_messages"), topic, STAGED_FILES)
-    publish_positions_stream(spark, topic, out, f"{root}/checkpoint")
+    out = FileTopic(f"{root}/positions")
+    publish_positions_stream(spark, feed_topic(tables_dir), out, f"{root}/checkpoint", files_per_trigger=files_per_trigger)
     return folded_positions(spark, out)
 
 
-def run_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_checkpointed(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the tracking stream on the first half of the feed, stop, then resume on all of it."""
     root = work_dir(spark, "checkpointed")
     topic, out, ckpt = FileTopic(f"{root}/feed"), FileTopic(f"{root}/positions"), f"{root}/checkpoint"
-    messages = read_table(spark, tables_dir, "feed_messages")
-    stage_feed(first_half_by_offset(messages), topic, STAGED_FILES // 2)
-    publish_positions_stream(spark, topic, out, ckpt, processing_time="1 second")
-    stage_feed(second_half_by_offset(messages), topic, STAGED_FILES // 2)
-    publish_positions_stream(spark, topic, out, ckpt)
+    first, second = halves_by_offset(read_table(spark, tables_dir, "feed_messages"))
+    append_messages(first, topic)
+    publish_positions_stream(spark, topic, out, ckpt, "1 second", files_per_trigger)
+    append_messages(second, topic)
+    publish_positions_stream(spark, topic, out, ckpt, files_per_trigger=files_per_trigger)
     return folded_positions(spark, out).select("phone_id", "x", "y")
 
 
-def read_message_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_message_stream_job(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Every stored input message delivered once, across a restart from the checkpoint."""
     root = work_dir(spark, "feed-reader")
     topic, sink, ckpt = FileTopic(f"{root}/feed"), f"{root}/delivered", f"{root}/checkpoint"
-    messages = read_table(spark, tables_dir, "feed_messages")
     cols = ["topic_partition", "msg_offset", "value", "arrival_ts"]
-    stage_feed(first_half_by_offset(messages), topic, STAGED_FILES // 2)
-    run_available(read_message_stream(spark, topic, FILES_PER_TRIGGER).select(*cols), ckpt, changelog_writer(sink), "append")
-    stage_feed(second_half_by_offset(messages), topic, STAGED_FILES // 2)
-    run_available(read_message_stream(spark, topic, FILES_PER_TRIGGER).select(*cols), ckpt, changelog_writer(sink), "append")
-    schema = FEED_SCHEMA
+    for half in halves_by_offset(read_table(spark, tables_dir, "feed_messages")):
+        append_messages(half, topic)
+        run_available(read_message_stream(spark, topic, files_per_trigger).select(*cols), ckpt, changelog_writer(sink), "append")
     delivered = spark.read.parquet(sink)
-    return delivered.select(*[F.col(c).cast(schema[c].dataType) for c in cols])
-
-
-def stage_rows(df: DataFrame, path: str, files: int = STAGED_FILES) -> None:
-    """Lay a stored table out as ``files`` Parquet files for a file stream."""
-    df.repartition(files).write.mode("errorifexists").parquet(path)
+    return delivered.select(*[F.col(c).cast(FEED_SCHEMA[c].dataType) for c in cols])
 
 
-def stream_mean_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_mean_position(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running mean position per phone (km) over the event log read as a stream of files."""
     root = work_dir(spark, "mean-stream")
-    staged, sink = f"{root}/logs", f"{root}/changes"
-    stage_rows(read_table(spark, tables_dir, "antenna_logs").select(*LOG_SCHEMA.fieldNames()), staged)
-    stream = read_staged_stream(spark, staged, LOG_SCHEMA, FILES_PER_TRIGGER)
+    sink = f"{root}/changes"
+    stream = read_staged_stream(spark, table_files(tables_dir, "antenna_logs"), LOG_SCHEMA, files_per_trigger)
     means = counts.mean_position(stream, km=True)
     run_available(means, f"{root}/checkpoint", changelog_writer(sink), "update")
     return fold_changelog(read_changelog(spark, sink, means.schema), ["phone_id"])

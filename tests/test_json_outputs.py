@@ -7,6 +7,8 @@ import math
 
 from celltrace.operators.ranking import INGESTION_LOG_SQL, LATEST_PER_PHONE_SQL
 from celltrace.plans import analytics as A
+from celltrace.functions.codec import decode_payload
+from celltrace.sinks.files import write_partitioned
 from tables import duck, tables_dir
 
 
@@ -81,3 +83,26 @@ def test_encode_messages_decode_to_last_seen(spark):
     assert got == expected
     for v in got.values():
         assert isinstance(v["t"], int) and isinstance(v["phone_id"], int) and isinstance(v["x"], float)
+
+
+def test_frame_parts_join_to_whole_frames(spark):
+    whole = {r["t"]: json.loads(r["frame"]) for r in A.tick_frames_records(spark, tables_dir("sf0.001")).collect()}
+    parts = {(r["t"], r["part"]): json.loads(r["frame"]) for r in A.tick_frames_records_sharded(spark, tables_dir("sf0.001")).collect()}
+    joined = {}
+    for t, part in sorted(parts):
+        assert 1 <= len(parts[t, part]) <= 10 and len(joined.get(t, [])) == 10 * part
+        joined.setdefault(t, []).extend(parts[t, part])
+    assert joined == whole
+
+
+def test_invalid_bytes_do_not_stop_decoding(spark):
+    # Made-up payloads, the second one damaged.
+    df = spark.createDataFrame([(b"plain",), (b"a\xffb",), (None,)], "value binary")
+    assert [r["text"] for r in decode_payload(df).collect()] == ["plain", "a\ufffdb", None]
+
+
+def test_busy_ticks_are_written_as_several_files(spark, tmp_path):
+    rows = spark.createDataFrame([(1 if i < 90 else 2, i) for i in range(95)], "t int, x int")
+    write_partitioned(rows, f"{tmp_path}/ticks", "t", rows_per_file=20)
+    assert len(list(tmp_path.glob("ticks/t=1/*.csv"))) > 2 and len(list(tmp_path.glob("ticks/t=2/*.csv"))) == 1
+    assert sorted(r["x"] for r in spark.read.option("header", True).schema("x int").csv(f"{tmp_path}/ticks").collect()) == list(range(95))

@@ -31,25 +31,13 @@ def rule_field(text, type_name):
     return v if lo <= v <= hi else None
 
 
-def rule_clock(text):
-    if text is None:
-        return None
-    s = text.strip(WHITESPACE_CHARS)
-    if not re.fullmatch(r"[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", s):
-        return None
-    try:
-        return dt.datetime.strptime(s, "%m-%d-%Y %H:%M:%S")
-    except ValueError:
-        return None
-
-
 def rule_parse(line):
     parts = line.split(",") if line is not None else []
     def get(i):
         return parts[i] if i < len(parts) else None
 
     out = [rule_field(get(i), t) for i, (_, t) in enumerate(MESSAGE_FIELDS)]
-    out.append(get(7) if rule_clock(get(7)) is not None else None)
+    out.append(get(7) if get(7) is not None and get(7).strip(WHITESPACE_CHARS) not in ("", "timestamp") else None)
     return tuple(out)
 
 

@@ -18,7 +18,7 @@ def plan_of(df, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", ["mean_position", "latest_per_phone", "keep_first", "collect_positions",
-                                  "message_quality_report", "tick_frames_records", "watermarked_mean_position",
+                                  "message_quality_report", "tick_frames_records", "tick_frames_records_sharded",
                                   "decode_messages", "tile_id_check"])
 def test_no_python_in_plans(spark, capsys, name):
     plan = plan_of(getattr(A, name)(spark, tables_dir()), capsys)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import os
 import tempfile
 
 from celltrace.schemas import INGESTION_SCHEMA
@@ -24,23 +22,9 @@ def _log(spark):
     return spark.createDataFrame(rows, INGESTION_SCHEMA)
 
 
-def test_one_tick_per_micro_batch(spark):
-    got = [tuple(r) for r in replay.replay_ticks(_log(spark), tempfile.mkdtemp(prefix="ticks-")).collect()]
-    assert got == [(0, 0, 2), (1, 1, 1), (2, 5, 3)]
-
-
-def test_tick_frames_published_per_batch(spark):
-    root = tempfile.mkdtemp(prefix="frames-")
-    out = replay.replay_tick_frames(_log(spark), root).collect()
-    by_t = {r["t"]: (r["key"], json.loads(r["frame"])) for r in out}
-    assert sorted(by_t) == [0, 1, 5] and all(by_t[t][0] == str(t) for t in by_t)
-    # The sink's log holds one committed micro-batch per tick.
-    logged = os.listdir(os.path.join(root, "frames", "_spark_metadata"))
-    assert sorted(f for f in logged if not f.startswith(".")) == ["0", "1", "2"]
-    assert by_t[0][1] == [{"t": 0, "PhoneId": "10", "x": 3.0, "y": None},
-                          {"t": 0, "PhoneId": "20", "x": 1.0, "y": 2.0}]
-    assert by_t[1][1] == [{"t": 1, "PhoneId": None, "x": 1.5, "y": 2.5}]
-    assert [e["PhoneId"] for e in by_t[5][1]] == ["10", "10", "30"]
+def test_tick_spans_are_micro_batches(spark):
+    got = replay.replay_tick_spans(_log(spark), tempfile.mkdtemp(prefix="ticks-"), ticks=2).collect()
+    assert sorted(map(tuple, got)) == [(0, 0, 1, 3), (1, 5, 5, 3)]
 
 
 def test_chunks_follow_log_order(spark):

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from celltrace.operators import merge, windows
-from celltrace.sources.fs import data_files, set_modification_times
+from celltrace.sources.fs import commit_folder, data_files, set_modification_times
+from celltrace.sources.topics import FEED_SCHEMA, OUT_SCHEMA, FileTopic, append_messages, publish, read_topic
 from celltrace.streaming.replay import watermarked_mean_stream
 from celltrace.streaming.runner import run_available
+from celltrace.streaming.tracking import start_tracking
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -39,15 +44,50 @@ def test_watermark_drops_late_rows_and_appends_closed_windows(spark):
         lambda b, i: out.extend((r["window_start"], r["x"]) for r in b.collect()), "append",
     )
     emitted = sorted((int((s - BASE).total_seconds() // 60), x * 1000) for s, x in out)
-    # The same through the stored-table reconstruction, batches given by arrival.
-    rows = [(10, BASE + dt.timedelta(minutes=m), float(x), 0.0, i) for i, b in enumerate(batches) for m, x in b]
-    table = spark.createDataFrame(rows, schema)
-    rebuilt = windows.watermarked_window_means(table, "arrival", 1, 10).collect()
-    rebuilt = sorted((int((r["window_start"] - BASE).total_seconds() // 60), r["x"] * 1000) for r in rebuilt)
     # The final watermark is 31 - 10 = 21 minutes: only the window [0, 1) closes,
     # and the row for minute 0 in the last batch was too late to count.
-    assert rebuilt == [(0, 10.0)]
-    assert emitted == rebuilt
+    assert emitted == [(0, 10.0)]
+
+
+def test_live_tracking_publishes_while_messages_come(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    root = tempfile.mkdtemp(prefix="live-")
+    topic, out = FileTopic(f"{root}/feed"), FileTopic(f"{root}/positions")
+
+    def send(offset, x):  # made-up feed messages of one phone
+        line = f"1,1,0,7,{x},0,3,01-01-2024 00:00:30"
+        append_messages(spark.createDataFrame([(offset, 0, None, line, BASE)], FEED_SCHEMA).coalesce(1), topic)
+
+    send(0, 1000)
+    query = start_tracking(spark, topic, out, f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+        send(1, 3000)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert [json.loads(r["value"])["x"] for r in read_topic(spark, out).orderBy("batch").collect()] == [1.0, 2.0]
+
+
+def test_a_finished_attempt_that_was_never_renamed_does_no_harm(spark):
+    topic = FileTopic(tempfile.mkdtemp(prefix="attempt-") + "/topic")
+    messages = spark.createDataFrame([("a", "1")], "key string, value string")
+    publish(messages, topic, 0)
+    messages.withColumn("value", F.lit("lost")).write.parquet(f"{topic.path}/_attempt-batch-1-0123456789ab")
+    assert [r["value"] for r in read_topic(spark, topic).collect()] == ["1"]
+    publish(messages, topic, 1)
+    assert sorted((r["batch"], r["value"]) for r in read_topic(spark, topic).collect()) == [(0, "1"), (1, "1")]
+    seen = []
+    stream = spark.readStream.schema(OUT_SCHEMA).parquet(topic.path)
+    run_available(stream, f"{topic.path}-checkpoint", lambda b, i: seen.extend(r["value"] for r in b.collect()), "append")
+    assert seen == ["1", "1"]
+
+
+def test_attempts_have_plain_names(spark):
+    seen = []
+    commit_folder(spark, tempfile.mkdtemp(prefix="attempt-") + "/batch=3", lambda tmp: (seen.append(tmp), spark.range(1).write.parquet(tmp)))
+    assert "=" not in seen[0].rsplit("/", 1)[1]
 
 
 def test_upsert_is_idempotent_and_order_free(spark):

@@ -129,6 +129,6 @@ def test_malformed_messages_never_fail(spark):
     assert parsed[6]["tile_id"] == 111
     bad = parsed[7]
     assert (bad["t"], bad["antenna_id"], bad["event_code"], bad["phone_id"], bad["x"], bad["y"], bad["tile_id"],
-            bad["timestamp"]) == (None, None, None, None, None, 5.0, None, None)
+            bad["timestamp"]) == (None, None, None, None, None, 5.0, None, "01/02/2024 03:04:05")
     kept = basic.drop_detach_events(parse_delimited(df, keep=["i"]))
     assert sorted(r["i"] for r in kept.collect()) == [0, 2, 3, 5, 6]
