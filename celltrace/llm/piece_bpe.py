@@ -22,7 +22,7 @@ from celltrace.llm.common import map_texts
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MOST_CACHED = 600_000
+MOST_CACHED = 400_000
 
 
 def read_vocabulary(model_file: str) -> tuple:
