@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from celltrace.functions import codec, coords, timefmt
 from celltrace.functions.parsing import clock_text_to_timestamp
 from celltrace.functions.parsing import parse_delimited as parse_lines
-from celltrace.operators import basic, counts, frames, quality, ranking, windows
+from celltrace.operators import basic, counts, frames, movement, quality, ranking, windows
 from celltrace.operators.quality import PARSED_MESSAGES_SQL, sql_int
 from celltrace.schemas import DEFAULT_BASE_TIME, EVENT_COLUMNS, LOG_COLUMNS
 from celltrace.session import use_utc
@@ -264,6 +264,23 @@ def antenna_sites_at_tick(spark, tables_dir):
     return ranking.antenna_sites_at(read_table(spark, tables_dir, "antenna_registry"), REFRESH_SPLIT_TICK)
 
 
+# Movement -----------------------------------------------------------------
+
+def phone_visits(spark, tables_dir):
+    """Each phone's visits to antennas."""
+    return movement.phone_visits(logs(spark, tables_dir))
+
+
+def hourly_antenna_flows(spark, tables_dir):
+    """Phones that went from antenna to antenna between consecutive hours."""
+    return movement.hourly_antenna_flows(logs(spark, tables_dir))
+
+
+def antenna_coverage(spark, tables_dir):
+    """How far from its site each antenna serves phones."""
+    return movement.antenna_coverage(logs(spark, tables_dir), read_table(spark, tables_dir, "antenna_registry"))
+
+
 # Expected-result SQL (DuckDB, over views named after the tables) ------------------
 
 ADD_MINUTES_SQL = """

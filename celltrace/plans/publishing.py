@@ -173,20 +173,23 @@ def scan_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_store").select("phone_key", "x", "y")
 
 
-def map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Antenna points and stored phone positions, in km, as one labelled table."""
-    amap = ranking.antenna_map(logs(spark, tables_dir))
+def layers(amap: DataFrame, store: DataFrame) -> DataFrame:
+    """Antennas and stored phone positions that have coordinates, in km, as one labelled table."""
     antennas = amap.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         F.lit("antenna").alias("layer"), key_text(F.col("antenna_id")).alias("label"),
         to_km(F.col("x")).alias("x"), to_km(F.col("y")).alias("y"),
     )
-    store = read_table(spark, tables_dir, "position_store")
     phones = store.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         F.lit("phone").alias("layer"), F.col("phone_key").alias("label"), "x", "y"
     )
     return antennas.unionByName(phones)
 
 
+def map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map of antennas and phones as stored."""
+    return layers(ranking.antenna_map(logs(spark, tables_dir)), read_table(spark, tables_dir, "position_store"))
+
+
 # Expected-result SQL (DuckDB, over views named after the tables) ------------------
 
 _PARSED = PARSED_MESSAGES_SQL

@@ -30,6 +30,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has written."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the data files under ``path`` (recursively), skipping markers."""
     fs, p = _fs(spark, path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrace.sources.fs import commit_folder, list_dir, path_exists
+from celltrace.sources.fs import commit_folder, delete_folder, list_dir, path_exists
 
 
 class VersionedTable:
@@ -19,6 +19,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.own: list[int] = []  # versions that this object wrote
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
@@ -48,4 +49,17 @@ class VersionedTable:
         so a retried batch would write the same rows; keeping the first commit
         makes retries harmless without deleting anything.
         """
-        return commit_folder(self.spark, self.version_path(version), lambda tmp: df.write.parquet(tmp))
+        written = commit_folder(self.spark, self.version_path(version), lambda tmp: df.write.parquet(tmp))
+        if written:
+            self.own.append(version)
+        return written
+
+    def drop_old(self, keep_last: int) -> None:
+        """Delete versions that this object wrote, but for its newest ``keep_last`` (at least 2).
+
+        For jobs that commit all the time. A reader may use an old version until it is dropped.
+        """
+        own = sorted(self.own)
+        for version in own[:-max(2, keep_last)]:
+            delete_folder(self.spark, self.version_path(version))
+            self.own.remove(version)

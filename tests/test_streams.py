@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from celltrace.operators import merge, windows
 from celltrace.sources.fs import commit_folder, data_files, set_modification_times
 from celltrace.sources.topics import FEED_SCHEMA, OUT_SCHEMA, FileTopic, append_messages, publish, read_topic
+from celltrace.sources.versioned import VersionedTable
+from celltrace.streaming.archive import archive_events
+from celltrace.streaming.live_map import start_live_map
 from celltrace.streaming.replay import watermarked_mean_stream
 from celltrace.streaming.runner import run_available
 from celltrace.streaming.tracking import start_tracking
@@ -70,6 +73,41 @@ def test_live_tracking_publishes_while_messages_come(spark):
     assert [json.loads(r["value"])["x"] for r in read_topic(spark, out).orderBy("batch").collect()] == [1.0, 2.0]
 
 
+def test_archive_goes_on_after_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="archive-")
+    topic = FileTopic(f"{root}/feed")
+    # Made-up messages: an event sent three times in different forms, one without a tile, a header and junk.
+    parts = [["1,1,0,7,10,0,3,01-01-2024 00:01:00", "t,AntennaId,EventCode,PhoneId,x,y,TileId,timestamp", None],
+             ["1,1,0,7,10.0,-0,3,01-01-2024 00:01:00,more", " 1,1,0,7,10,0,3,01-01-2024 00:01:00", "2,1,1,7,10,0,,01-01-2024 00:02:00", "junk"]]
+    for i, lines in enumerate(parts):
+        append_messages(spark.createDataFrame([(10 * i + k, 0, None, v, BASE) for k, v in enumerate(lines)], FEED_SCHEMA).coalesce(1), topic)
+        history, quarantine = archive_events(spark, topic, f"{root}/archive")
+    assert sorted((r["t"], r["tile_id"]) for r in history.collect()) == [(1, 3), (2, None)]
+    assert sorted(r["msg_offset"] for r in quarantine.collect()) == [1, 2, 13]
+    assert quarantine.columns == FEED_SCHEMA.names
+
+
+def test_live_map_updates_the_store_while_messages_come(spark):
+    root = tempfile.mkdtemp(prefix="live-map-")
+    topic, store = FileTopic(f"{root}/feed"), VersionedTable(spark, f"{root}/store")
+    # Made-up store documents for the test.
+    store.commit(spark.createDataFrame([("7", 0.0, 0.0, "a", BASE), ("7", 5.0, 5.0, "b", BASE), ("8", 1.0, 1.0, None, BASE)],
+                                       "phone_key string, x double, y double, label string, updated_at timestamp"), 0)
+
+    def run(lines):
+        append_messages(spark.createDataFrame([(0, 0, None, v, BASE) for v in lines], FEED_SCHEMA).coalesce(1), topic)
+        query = start_live_map(spark, topic, FileTopic(f"{root}/positions"), store, f"{root}/checkpoint")
+        try:
+            query.processAllAvailable()
+            assert query.isActive
+        finally:
+            query.stop()
+        return sorted((r["phone_key"], r["x"], r["label"] or "") for r in store.read().collect())
+
+    assert run(["1,1,0,7,1000,0,3,"]) == [("7", 1.0, "a"), ("7", 1.0, "b"), ("8", 1.0, "")]
+    assert run(["2,1,2,7,3000,0,3,", "2,1,0,9,4000,0,3,", "2,1,0,,4000,0,3,"]) == [("7", 2.0, "a"), ("7", 2.0, "b"), ("8", 1.0, ""), ("9", 4.0, "")]
+
+
 def test_a_finished_attempt_that_was_never_renamed_does_no_harm(spark):
     topic = FileTopic(tempfile.mkdtemp(prefix="attempt-") + "/topic")
     messages = spark.createDataFrame([("a", "1")], "key string, value string")

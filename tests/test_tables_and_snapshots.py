@@ -28,6 +28,17 @@ def test_version_is_written_once(spark):
     assert [r["a"] for r in table.read().collect()] == [1]
 
 
+def test_only_own_old_versions_are_dropped(spark):
+    path = tempfile.mkdtemp(prefix="state-") + "/t"
+    VersionedTable(spark, path).commit(spark.range(1), 0)
+    table = VersionedTable(spark, path)
+    for version in range(1, 6):
+        table.commit(spark.range(version), version)
+    table.drop_old(2)
+    assert table.versions() == [0, 4, 5]
+    assert table.read().count() == 5
+
+
 def test_snapshot_round_trip(spark):
     base = dt.datetime(2024, 1, 1)
     # Made-up position messages; the second phone's id arrives as a JSON string.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from celltrace.functions.parsing import parse_delimited
-from celltrace.operators import basic, counts, ranking, windows
+from celltrace.operators import basic, counts, movement, ranking, windows
 from celltrace.schemas import LOG_SCHEMA
 
 # Made-up event log for the test: seq, t, antenna, code, phone, x, y, tile.
@@ -78,6 +78,33 @@ def test_tile_occupancy(log):
     assert got == {391: 1, 671: 2}
 
 
+def test_visits(log):
+    got = sorted(tuple(r) for r in movement.phone_visits(log).collect())
+    assert got == [(10, 1, 0, True, 3, True, 3), (10, 3, 3, True, 4, False, 2), (11, 2, 0, True, 3, True, 3), (12, 2, 3, False, 3, True, 1)]
+
+
+def test_visits_that_end_and_begin_in_one_tick(spark):
+    # Made-up events of one phone: still attached, detached and attached again in tick 5, then detached twice.
+    rows = [("f", i, t, 1, code, 9, 0.0, 0.0, 0) for i, (t, code) in enumerate([(5, 0), (5, 1), (5, 2), (7, 1), (8, 1), (8, 1)])]
+    got = sorted(tuple(r)[2:] for r in movement.phone_visits(spark.createDataFrame(rows, LOG_SCHEMA)).collect())
+    assert got == [(5, False, 5, True, 2), (5, True, 7, True, 2), (8, False, 8, True, 1)]
+
+
+def test_flows_between_hours(spark):
+    # Made-up events: phone 1 moves on and then skips an hour, phone 2 stays.
+    rows = [("f", i, t, antenna, 2, phone, 0.0, 0.0, 0) for i, (phone, t, antenna) in enumerate(
+        [(1, 3, 7), (1, 59, 5), (1, 60, 6), (1, 200, 5), (2, 0, 5), (2, 119, 5)])]
+    got = sorted(tuple(r) for r in movement.hourly_antenna_flows(spark.createDataFrame(rows, LOG_SCHEMA)).collect())
+    assert got == [(0, 5, 5, 1), (0, 5, 6, 1)]
+
+
+def test_coverage_uses_the_site_of_the_time(spark, log):
+    registry = spark.createDataFrame([(1, 1, 600500.0, 649000.0), (1, 3, 601000.0, 650300.0), (2, 9, 0.0, 0.0)],
+                                     "antenna_id int, t int, x double, y double")
+    got = {r["antenna_id"]: tuple(r)[1:] for r in movement.antenna_coverage(log, registry).collect()}
+    assert got == {1: (3, 2, 400.0, 500.0), 2: (5, 0, None, None), 3: (1, 0, None, None)}
+
+
 def test_tick_clock_closes_gaps(spark, log):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = {r["t"]: r["timestamp"] for r in ranking.tick_clock(log).collect()}
