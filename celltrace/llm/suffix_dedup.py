@@ -234,7 +234,9 @@ def repeated_spans(docs: DataFrame, keep: list[str], window: int = WINDOW) -> Da
     texts = docs.select(*keep, row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = stored(find_pieces(texts, window), "pieces")
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("lo"), F.max("content").alias("hi")).where("n > 1")
-    shared = stored(pieces.join(anchors, "anchor").selectExpr("key", "start", "count", "anchor", "content", "lo != hi as differ"), "shared-pieces")
+    # Stored, so that the join shuffles both sides and Spark can split an anchor that very many places share.
+    anchors = stored(anchors.selectExpr("anchor", "lo != hi as differ"), "anchors")
+    shared = stored(pieces.join(anchors, "anchor").select("key", "start", "count", "anchor", "content", "differ"), "shared-pieces")
     mixed = shared.where("differ")
     variants = stored(mixed.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "count")).alias("at")), "piece-variants")
