@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, most_bits: int = MOST_BITS, shingle_words:
 def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id and its text are one document and stay together.
+    Of rows that repeat an id and its text, one stays.
     """
     first = near_duplicates(docs, **options).where("doc_id <=> component_id").groupBy("component_id").agg(F.min("key").alias("_key"))
-    return docs.withColumn("_key", row_key()).join(first.select("_key"), "_key", "left_semi").select(*docs.columns)
+    return docs.withColumn("_key", row_key()).dropDuplicates(["_key"]).join(first.select("_key"), "_key", "left_semi").select(*docs.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -101,6 +102,18 @@ def test_pipeline_stages_keep_columns(spark, odd_docs, no_docs):
     assert current.count() == 0
 
 
+def test_a_document_loaded_twice_stays_whole(spark):
+    rng = random.Random(8)
+    texts = {i: " ".join(str(rng.randrange(10**6)) for _ in range(150)) for i in range(6)}
+    rows = [(i, t, "s", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tables("sf0.001"))
+        if name == "repeated passages":
+            assert sorted((r.doc_id, r.text) for r in docs.collect()) == sorted(texts.items())
+    assert {(r.doc_id, r.text) for r in docs.collect()} == set(texts.items())
+
+
 def test_pipeline_runs(spark):
     result = corpus_pipeline.run(spark, tables("sf0.001"))
     assert result.count() > 100
