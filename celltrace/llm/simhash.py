@@ -107,8 +107,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, most_bits: int = MOST_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: doc_id, key, fp (signed 64-bit SimHash) and component_id, the smallest doc_id that links reach.
+    """Per document: doc_id, key, fp (signed 64-bit SimHash), root and component_id, the smallest doc_id that links reach.
 
+    ``root``, a fingerprint, tells groups apart; ids may be null or repeated, so component_id may not.
     Texts without words (null too) have fingerprint 0 and are linked like others.
     Equal texts are one point, so copies in any number cost no links.
     """
@@ -118,7 +119,8 @@ def near_duplicates(docs: DataFrame, most_bits: int = MOST_BITS, shingle_words:
     joined = points.join(components(links(points, most_bits)), F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     roots = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(joined.join(roots, "root").select("fp", "component_id"), "fp").select("doc_id", "key", "fp", "component_id")
+    return marked.join(joined.join(roots, "root").select("fp", "root", "component_id"), "fp").select(
+        "doc_id", "key", "fp", "root", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
@@ -126,5 +128,5 @@ def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
 
     Of rows that repeat an id and its text, one stays.
     """
-    first = near_duplicates(docs, **options).where("doc_id <=> component_id").groupBy("component_id").agg(F.min("key").alias("_key"))
+    first = near_duplicates(docs, **options).where("doc_id <=> component_id").groupBy("root").agg(F.min("key").alias("_key"))
     return docs.withColumn("_key", row_key()).dropDuplicates(["_key"]).join(first.select("_key"), "_key", "left_semi").select(*docs.columns)

@@ -260,6 +260,14 @@ def test_lone_fingerprints_are_left_out(spark):
 def test_one_document_of_each_group_stays(odd_docs, no_docs):
     kept = simhash.first_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    groups = simhash.near_duplicates(odd_docs).select("component_id").distinct().count()
-    assert kept.dropDuplicates(["doc_id"]).count() == groups
+    groups = plain_groups(sorted({plain_fingerprint(t) for _, t, _ in texts_of(odd_docs)}), 3)
+    assert kept.count() == len(set(groups.values()))
     assert simhash.first_of_each_group(no_docs).count() == 0
+
+
+def test_groups_with_null_or_equal_ids_stay_apart(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 50))) for _ in range(5)]
+    docs = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3]), (8, texts[4]), (None, texts[4])]
+    kept = simhash.first_of_each_group(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert rows(kept) == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])], key=repr)
