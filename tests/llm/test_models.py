@@ -63,6 +63,18 @@ def test_words_that_only_accompany_others_are_not_chosen():
     assert list(toxicity.choose_words(documents)) == ["bad"]
 
 
+def test_copies_of_a_long_toxic_text_leave_other_insults_in(spark):
+    # Made-up texts and insult, for the test only.
+    word = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:04}")
+    long = " ".join(map(word, range(400)))
+    texts = [(1, long)] * 30 + [(1, f"{long} {word(1000 + i)}") for i in range(30)]
+    texts += [(1, f"you noddle {word(2000 + i)}") for i in range(9)] + [(0, f"you there {word(3000 + i)}") for i in range(30)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, k) for i, (k, _) in enumerate(texts)], "doc_id long, toxic int")
+    _, weights, _ = toxicity.learn_lexicon(docs, labels, F.lit(False))
+    assert len(weights) == 2 and "noddle" in weights
+
+
 def test_scores_of_odd_texts(odd_docs, no_docs, labels):
     for score in (toxicity.score_toxicity, quality_trees.score_quality):
         found = score(odd_docs, labels, F.lit(False)).collect()
