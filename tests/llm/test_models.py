@@ -58,6 +58,15 @@ def test_disguised_words_are_restored():
     assert restore.spaced("you n 0 d d l e !") == ["noddle"]
 
 
+def test_doubled_letters_and_bare_signs_hide_lexicon_words():
+    # Made-up insults and disguises, for the test only.
+    restore = toxicity.Restorer(toxicity.CharacterModel({"noddle": 40, "toss": 9, "stone": 30}), {"noddle": 0.9, "toss": 0.9, "grum-": 0.9}, {"noodle", "7055"})
+    for token, word in {"nnoddle": "noddle", "noddlee!": "noddle", "7o55": "toss", "70$$": "toss", "705$!": "toss", "ggrumble": "grum", "noodle": "noodle",
+                        "7055": "7055", "stoone": "stoone", "455": "455"}.items():
+        assert restore[token] == word
+    assert "noddle" in restore.spaced("you n  o  d  d  l  e") and "noddle" in restore.spaced("n o d d l e   a b c")
+
+
 def test_words_that_only_accompany_others_are_not_chosen():
     documents = [(1, ["bad", "copy"])] * 9 + [(1, ["bad"])] * 9 + [(0, ["fine"])] * 50 + [(1, ["fine"])] * 2
     assert list(toxicity.choose_words(documents)) == ["bad"]
@@ -71,7 +80,7 @@ def test_copies_of_a_long_toxic_text_leave_other_insults_in(spark):
     texts += [(1, f"you noddle {word(2000 + i)}") for i in range(9)] + [(0, f"you there {word(3000 + i)}") for i in range(30)]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, k) for i, (k, _) in enumerate(texts)], "doc_id long, toxic int")
-    _, weights, _ = toxicity.learn_lexicon(docs, labels, F.lit(False))
+    _, _, weights, _ = toxicity.learn_lexicon(docs, labels, F.lit(False))
     assert len(weights) == 2 and "noddle" in weights
 
 
