@@ -2,9 +2,11 @@
 
 Every word belongs to a class. A text's probability is that of its sequence of
 classes times that of each word in its class. The classes come from exchange
-clustering: units are moved one by one to the class where they make the corpus
-likeliest. Units are the most frequent words, and the other words grouped by
-ending, so their number is fixed while the vocabulary grows with the corpus.
+clustering, which starts small: units are moved one by one to the class where they
+make the corpus likeliest. Units are the most frequent words, and the other words
+grouped by ending. From there every word seen a few times moves by itself, all at
+once in each round, by the classes of its neighbours. Rarer and unseen words keep
+the class of their ending.
 
 Word counts are a table, not a broadcast. To score, documents are dealt into chunks,
 the chunk's distinct words fetch their counts in one join, and each chunk's texts
@@ -18,6 +20,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ END = b"\n"  # no word has this character
 FREQUENT, ENDINGS = 700, 323
 UNITS = 1 + FREQUENT + ENDINGS
 CLASSES, SWEEPS = 32, 12
+LEAST_COUNT, ROUNDS = 5, 2
 CHUNK_BYTES = 16_000_000
 
 
@@ -119,6 +123,58 @@ def count_pairs(docs: DataFrame, frequent: list[bytes]) -> np.ndarray:
     return pairs.reshape(UNITS, UNITS)
 
 
+def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
+    """Class pairs in training documents (word empty, code first * CLASSES + second), and if ``moving``
+    how often each word seen LEAST_COUNT times stands before (code: class) and after (CLASSES + class) each class."""
+    names = ["word", "code", "n"]
+
+    def count(documents: pa.Table, known: pa.Table) -> pa.Table:
+        documents = documents.filter(pc.invert(documents["held_out"]))
+        if not documents.num_rows:
+            return pa.table([pa.array([], pa.binary()), pa.array([], pa.int64()), pa.array([], pa.int64())], names=names)
+        words, of = known["word"].to_pylist(), known["class"].to_numpy()
+        index = {w: i for i, w in enumerate(words)}
+        lines = [np.array([index[END]])]
+        for text in documents["text"]:
+            line = (text.as_py() or b"").lower().split()
+            line.append(END)
+            lines.append(np.fromiter(map(index.__getitem__, line), dtype=np.int64, count=len(line)))
+        line = np.concatenate(lines)
+        before, after = line[:-1], line[1:]
+        pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2)
+        found, codes, n = [b""] * len(pairs), np.arange(len(pairs)), pairs
+        if moving:
+            moves = known["n"].to_numpy() >= LEAST_COUNT
+            moves[index[END]] = False
+            both = np.concatenate([(before * 2 * CLASSES + of[after])[moves[before]], (after * 2 * CLASSES + CLASSES + of[before])[moves[after]]])
+            both, times = np.unique(both, return_counts=True)
+            found += [words[i] for i in both // (2 * CLASSES)]
+            codes, n = np.concatenate([codes, both % (2 * CLASSES)]), np.concatenate([n, times])
+        return pa.table([pa.array(found, pa.binary()), pa.array(codes, pa.int64()), pa.array(n, pa.int64())], names=names)
+
+    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "word binary, code long, n long").groupBy(
+        "word", "code").agg(F.sum("n").alias("n"))
+
+
+def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, size: np.ndarray) -> DataFrame:
+    """Give each word with ``neighbours`` the class in which the class model finds its places likeliest."""
+    def make():
+        def run(batches):
+            for batch in batches:
+                word, n, old, codes, times = batch.columns
+                seen = np.zeros((batch.num_rows, 2 * CLASSES))
+                lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
+                seen[np.repeat(np.arange(batch.num_rows), lengths), codes.flatten().to_numpy()] = times.flatten().to_numpy()
+                gain = seen[:, :CLASSES] @ follow.T + seen[:, CLASSES:] @ follow - np.outer(n.to_numpy(), np.log10(size + 1))
+                yield [word, n, np.where(lengths > 0, gain.argmax(axis=1), old.to_numpy())]
+        return run
+
+    # At most two entries a class for each word.
+    lists = neighbours.where("word != X''").groupBy("word").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
+    return map_batches(classed.join(lists, "word", "left").select("word", "n", "class", "codes", "times"),
+                       {"word": "binary", "n": "long", "class": "long"}, make)
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text (null: empty) with a model of the documents that aren't held out.
 
@@ -130,25 +186,17 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     words = stored(count_words(docs), "word-counts")
     frequent = [bytes(r["word"]) for r in words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    units = Units(frequent)
-    ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    per_ending = words.groupBy(ending.alias("ending")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
-    train_tokens, vocabulary = sum(r["n"] for r in per_ending), sum(r["kinds"] for r in per_ending)
-    kinds = np.zeros(UNITS)
-    kinds[[1 + FREQUENT + r["ending"] for r in per_ending]] = [r["kinds"] for r in per_ending]
-    for word in [END, *frequent] if train_tokens else []:  # these are units of their own
-        kinds[1 + FREQUENT + zlib.crc32(word[-2:]) % ENDINGS] -= 1
-        kinds[units[word]] = 1
-
-    pairs = count_pairs(docs, frequent)
-    of = exchange(pairs)
-    one = np.eye(CLASSES)[of]
-    table, size = one.T @ pairs @ one, one.T @ pairs.sum(axis=0)
-    share = (size + 1) / (size.sum() + CLASSES)
-    follow = np.log10((table + 10 * share) / (table.sum(axis=1, keepdims=True) + 10))
-    room = np.log10(size + one.T @ kinds + 1)
-    base_room = np.log10(train_tokens + vocabulary + 1)
-    model = spark.sparkContext.broadcast((frequent, of, follow, room))  # its size is fixed by UNITS and CLASSES
+    of = exchange(count_pairs(docs, frequent))
+
+    def first_classes():
+        units = Units(frequent)
+
+        def run(batches):
+            for batch in batches:
+                yield [batch.column(0), batch.column(1), [of[units[w]] for w in batch.column(0).to_pylist()]]
+        return run
+
+    classed = stored(map_batches(words, {"word": "binary", "n": "long", "class": "long"}, first_classes), "word-classes")
 
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + total // CHUNK_BYTES
@@ -165,7 +213,22 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         return run
 
     texts = dealt.select("chunk", F.col("text").cast("binary").alias("text"), "doc_id", "held_out")
-    lookups = map_batches(texts, {"chunk": "long", "word": "binary"}, needed).join(words, "word").select("chunk", "word", "n")
+    chunk_words = stored(map_batches(texts, {"chunk": "long", "word": "binary"}, needed), "chunk-words")
+    for left in range(ROUNDS, -1, -1):
+        lookups = chunk_words.join(classed, "word").select("chunk", "word", "n", "class")
+        neighbours = stored(neighbour_classes(texts, lookups, left > 0), "neighbour-classes")
+        table, size, kinds = np.zeros(CLASSES**2), np.zeros(CLASSES), np.zeros(CLASSES)
+        for r in neighbours.where("word = X''").collect():
+            table[r["code"]] = r["n"]
+        for r in classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+            size[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
+        table, share = table.reshape(CLASSES, CLASSES), (size + 1) / (size.sum() + CLASSES)
+        follow = np.log10((table + 10 * share) / (table.sum(axis=1, keepdims=True) + 10))
+        if left:
+            classed = stored(move_words(classed, neighbours, follow, size), "word-classes")
+    train_tokens, vocabulary = int(size.sum()), int(kinds.sum())
+    room, base_room = np.log10(size + kinds + 1), np.log10(train_tokens + vocabulary + 1)
+    model = spark.sparkContext.broadcast((frequent, of, follow, room))  # its size is fixed by UNITS and CLASSES
 
     def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
         frequent, of, follow, room = model.value
@@ -180,7 +243,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             sequence.append(np.fromiter((index.setdefault(w, len(index)) for w in words), dtype=np.int32, count=len(words)))
         n = np.zeros(len(index))
         n[: len(known)] = counts["n"].to_numpy()
-        classes = of[np.fromiter(map(units.__getitem__, index), dtype=np.int64, count=len(index))]
+        unseen = list(index)[len(known):]
+        classes = np.concatenate([counts["class"].to_numpy(), of[np.fromiter(map(units.__getitem__, unseen), dtype=np.int64, count=len(unseen))]])
         base, emit = np.log10(n + 1) - base_room, np.log10(n + 1) - room[classes]
         rows = []
         for line in sequence:

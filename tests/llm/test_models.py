@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,15 @@ def test_classes_beat_single_words_on_held_out_documents(spark):
     assert row[0] > row[1]
 
 
+def test_words_of_equal_ending_move_by_their_neighbours(spark):
+    classed = spark.createDataFrame([(b"redun", 9, 7), (b"bluun", 9, 7), (b"rarun", 1, 7)], "word binary, n long, class long")
+    neighbours = spark.createDataFrame([(b"redun", class_lm.CLASSES + 1, 9), (b"bluun", class_lm.CLASSES + 2, 9)], "word binary, code long, n long")
+    follow = np.full((class_lm.CLASSES, class_lm.CLASSES), -3.0)
+    follow[1, 3] = follow[2, 4] = -0.1
+    moved = class_lm.move_words(classed, neighbours, follow, np.ones(class_lm.CLASSES))
+    assert {bytes(r["word"]): r["class"] for r in moved.collect()} == {b"redun": 3, b"bluun": 4, b"rarun": 7}
+
+
 def test_pipeline_stages_keep_columns(spark, odd_docs, no_docs):
     docs = odd_docs.withColumn("n_chars", F.length("text").cast("long")).withColumnRenamed("start", "score")
     for start in (docs, no_docs.withColumn("n_chars", F.lit(1).cast("long"))):
