@@ -1,7 +1,7 @@
 """The document jobs over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 ``tables_dir`` holds the Parquet tables documents (doc_id, text, lang, source,
-n_chars) and labels (doc_id, quality, toxic). Tokenizer files are looked up in the
+n_chars), labels (doc_id, quality, toxic) and embeddings (vec_id, embedding). Tokenizer files are looked up in the
 folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.llm import (class_lm, fingerprints, mixing, piece_bpe, quality_rules, quality_trees, simhash, suffix_dedup, token_files,
-                           toxicity)
+                           toxicity, whitening)
 from celltrace.llm.common import in_fold
 from celltrace.session import work_dir
 from celltrace.sources.files import read_table
@@ -90,3 +90,8 @@ def score_quality(spark, tables_dir):
     held_out = in_fold("doc_id", 5, 0)
     docs = documents(spark, tables_dir).withColumn("held_out", held_out)
     return quality_trees.score_quality(docs, labels(spark, tables_dir), held_out, ("doc_id", "held_out"))
+
+
+def whiten_embeddings(spark, tables_dir):
+    """All embeddings on the components that explain most of their variance, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
