@@ -100,6 +100,13 @@ def tile_occupancy(last_seen: DataFrame) -> DataFrame:
     return last_seen.groupBy("tile_id").agg(F.count(F.lit(1)).alias("phones"))
 
 
+def move_occupancy(occupancy: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Phones per tile once the last-seen rows ``before`` have become ``after``; empty tiles go."""
+    moves = before.select("tile_id", F.lit(-1).alias("phones")).unionByName(after.select("tile_id", F.lit(1).alias("phones")))
+    return (occupancy.unionByName(moves).groupBy("tile_id").agg(F.sum("phones").cast("long").alias("phones"))
+            .where("phones > 0"))
+
+
 MEAN_POSITION_SQL = """
 SELECT phone_id, avg(x) AS x, avg(y) AS y
 FROM antenna_logs WHERE event_code IS NOT NULL AND event_code <> 1

@@ -85,3 +85,29 @@ def commit_folder(spark: SparkSession, final_path: str, write) -> bool:
         fs.delete(src, True)
         return False
     return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small text file in place by a rename; returns False if it was there already."""
+    fs, final = _fs(spark, path)
+    if fs.exists(final):
+        return False
+    parent, name = path.rsplit("/", 1)
+    fs, tmp = _fs(spark, f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(tmp)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(final) or not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        return False
+    return True

@@ -9,28 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from celltrace.operators import merge, ranking
 from celltrace.plans.publishing import MAP_LAYERS_SQL, TRACK_POSITIONS_SQL, layers, position_means, position_messages
 from celltrace.session import work_dir
+from celltrace.sources.buckets import BucketedTable
 from celltrace.sources.files import read_table
 from celltrace.sources.topics import FileTopic, publish, read_message_stream, read_topic
-from celltrace.sources.versioned import VersionedTable
 from celltrace.streaming.tracking import feed_topic
 
 VERSIONS_KEPT = 10
 
 
-def start_live_map(spark: SparkSession, topic, out: FileTopic, store: VersionedTable, checkpoint: str,
+def start_live_map(spark: SparkSession, topic, out: FileTopic, store: BucketedTable, checkpoint: str,
                    trigger: str = "1 second", files_per_trigger: int | None = None) -> StreamingQuery:
     """Start tracking phones into ``store`` and return the running query.
 
     Each micro-batch publishes the changed mean positions to ``out`` and writes
-    them to the store, as a new version made from the one before. Version 0 must
-    be there. The query runs until the caller stops it and resumes from the
+    them to the store, which is in buckets by ``phone_key``: only those of the changed
+    phones are written again. The query runs until the caller stops it and resumes from the
     checkpoint; a repeated micro-batch finds its messages and version written.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         publish(position_messages(batch), out, batch_id)
         changed = read_topic(spark, out).where(F.col("batch") == batch_id)
-        base = store.read(store.latest_version(before=batch_id + 1)).select(*merge.STORE_COLUMNS)
-        store.commit(merge.upsert_positions(base, changed).select(*merge.STORE_COLUMNS), batch_id + 1)
+        store.update(merge.position_winners(changed, require_xy=True),
+                     lambda base, new: merge.apply_positions(base, new).select(*merge.STORE_COLUMNS), batch_id + 1)
         store.drop_old(VERSIONS_KEPT)
 
     means = position_means(read_message_stream(spark, topic, files_per_trigger))
@@ -41,7 +41,7 @@ def start_live_map(spark: SparkSession, topic, out: FileTopic, store: VersionedT
 def live_phone_map(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the live map over the stored feed and return its antennas and phones after the last message."""
     root = work_dir(spark, "live-map")
-    store = VersionedTable(spark, f"{root}/store")
+    store = BucketedTable(spark, f"{root}/store", "phone_key", merge.STORE_SCHEMA)
     store.commit(read_table(spark, tables_dir, "position_store").select(*merge.STORE_COLUMNS), 0)
     query = start_live_map(spark, feed_topic(tables_dir), FileTopic(f"{root}/positions"), store, f"{root}/checkpoint",
                            files_per_trigger=files_per_trigger)

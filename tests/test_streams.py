@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from celltrace.operators import merge, windows
 from celltrace.sources.fs import commit_folder, data_files, set_modification_times
 from celltrace.sources.topics import FEED_SCHEMA, OUT_SCHEMA, FileTopic, append_messages, publish, read_topic
-from celltrace.sources.versioned import VersionedTable
+from celltrace.sources.buckets import BucketedTable
 from celltrace.streaming.archive import archive_events
 from celltrace.streaming.live_map import start_live_map
 from celltrace.streaming.replay import watermarked_mean_stream
@@ -89,7 +89,7 @@ def test_archive_goes_on_after_a_stop(spark):
 
 def test_live_map_updates_the_store_while_messages_come(spark):
     root = tempfile.mkdtemp(prefix="live-map-")
-    topic, store = FileTopic(f"{root}/feed"), VersionedTable(spark, f"{root}/store")
+    topic, store = FileTopic(f"{root}/feed"), BucketedTable(spark, f"{root}/store", "phone_key", merge.STORE_SCHEMA, buckets=5)
     # Made-up store documents for the test.
     store.commit(spark.createDataFrame([("7", 0.0, 0.0, "a", BASE), ("7", 5.0, 5.0, "b", BASE), ("8", 1.0, 1.0, None, BASE)],
                                        "phone_key string, x double, y double, label string, updated_at timestamp"), 0)
