@@ -8,9 +8,10 @@ grouped by ending. From there every word seen a few times moves by itself, all a
 once in each round, by the classes of its neighbours. Rarer and unseen words keep
 the class of their ending.
 
-Word counts are a table, not a broadcast. To score, documents are dealt into chunks,
-the chunk's distinct words fetch their counts in one join, and each chunk's texts
-meet their own small dictionary.
+Word counts are a table, not a broadcast. Texts are read once more after they were
+counted: where they lie, they are cut into chunks and stored as numbers of words, with a
+small dictionary for each chunk. The dictionaries fetch counts and classes in a join, so
+every round ships numbers, not texts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,45 @@ def count_pairs(docs: DataFrame, frequent: list[bytes]) -> np.ndarray:
     return pairs.reshape(UNITS, UNITS)
 
 
+def pack(numbers: list[int]) -> bytes:
+    """Numbers as four planes of bytes, lowest first: most numbers are small, so that Spark compresses the rest away."""
+    return np.array(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def number_words(docs: DataFrame, frequent: list[bytes], of: np.ndarray) -> DataFrame:
+    """All documents as numbers of words, in chunks of about CHUNK_BYTES of text that stay where the texts are.
+
+    A row is either a document (chunk, doc_id, held_out, line) or the dictionary of a chunk
+    (chunk, words, classes), with the class that a word's unit has. Number 0 is the end of a text.
+    """
+    def make():
+        units, part = Units(frequent), TaskContext.get().partitionId()
+
+        def run(batches):
+            index, size, chunk = {END: 0}, 0, part << 32
+            for batch in batches:
+                rows = []
+                for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
+                    line = [index.setdefault(w, len(index)) for w in (text or b"").lower().split()]
+                    rows.append((chunk, doc_id, held_out, pack([*line, 0]), None, None))
+                    size += len(text or b"")
+                    if size >= CHUNK_BYTES:
+                        rows.append((chunk, None, None, None, list(index), [of[units[w]] for w in index]))
+                        yield list(zip(*rows))
+                        rows, index, size, chunk = [], {END: 0}, 0, chunk + 1
+                if rows:
+                    yield list(zip(*rows))
+            yield [[chunk], [None], [None], [None], [list(index)], [[of[units[w]] for w in index]]]
+        return run
+
+    columns = {"chunk": "long", "doc_id": "long", "held_out": "boolean", "line": "binary", "words": "array<binary>", "classes": "array<long>"}
+    return map_batches(docs.select("doc_id", "held_out", F.col("text").cast("binary")), columns, make)
+
+
 def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
     """Class pairs in training documents (word empty, code first * CLASSES + second), and if ``moving``
     how often each word seen LEAST_COUNT times stands before (code: class) and after (CLASSES + class) each class."""
@@ -132,23 +173,19 @@ def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> Dat
         documents = documents.filter(pc.invert(documents["held_out"]))
         if not documents.num_rows:
             return pa.table([pa.array([], pa.binary()), pa.array([], pa.int64()), pa.array([], pa.int64())], names=names)
-        words, of = known["word"].to_pylist(), known["class"].to_numpy()
-        index = {w: i for i, w in enumerate(words)}
-        lines = [np.array([index[END]])]
-        for text in documents["text"]:
-            line = (text.as_py() or b"").lower().split()
-            line.append(END)
-            lines.append(np.fromiter(map(index.__getitem__, line), dtype=np.int64, count=len(line)))
+        known = known.sort_by("number")
+        words, of = known["word"], known["class"].to_numpy()
+        lines = [np.zeros(1, dtype=np.int64)] + [unpack(line.as_py()) for line in documents["line"]]
         line = np.concatenate(lines)
         before, after = line[:-1], line[1:]
         pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2)
         found, codes, n = [b""] * len(pairs), np.arange(len(pairs)), pairs
         if moving:
             moves = known["n"].to_numpy() >= LEAST_COUNT
-            moves[index[END]] = False
+            moves[0] = False
             both = np.concatenate([(before * 2 * CLASSES + of[after])[moves[before]], (after * 2 * CLASSES + CLASSES + of[before])[moves[after]]])
             both, times = np.unique(both, return_counts=True)
-            found += [words[i] for i in both // (2 * CLASSES)]
+            found += words.take(pa.array(both // (2 * CLASSES))).to_pylist()
             codes, n = np.concatenate([codes, both % (2 * CLASSES)]), np.concatenate([n, times])
         return pa.table([pa.array(found, pa.binary()), pa.array(codes, pa.int64()), pa.array(n, pa.int64())], names=names)
 
@@ -183,7 +220,6 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     and score (under the class model). Unseen words are scored by their ending's class.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    spark = docs.sparkSession
     words = stored(count_words(docs), "word-counts")
     frequent = [bytes(r["word"]) for r in words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     of = exchange(count_pairs(docs, frequent))
@@ -198,24 +234,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     classed = stored(map_batches(words, {"word": "binary", "n": "long", "class": "long"}, first_classes), "word-classes")
 
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = 1 + total // CHUNK_BYTES
-    dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(chunks))).repartition(int(chunks), "chunk")
-
-    def needed():
-        def run(batches):
-            found: dict[int, set] = {}
-            for batch in batches:
-                for chunk, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    found.setdefault(chunk, {END}).update((text.as_py() or b"").lower().split())
-            for chunk, own in found.items():
-                yield [[chunk] * len(own), list(own)]
-        return run
-
-    texts = dealt.select("chunk", F.col("text").cast("binary").alias("text"), "doc_id", "held_out")
-    chunk_words = stored(map_batches(texts, {"chunk": "long", "word": "binary"}, needed), "chunk-words")
+    coded = stored(number_words(docs, frequent, of), "word-numbers")
+    texts = coded.where("words is null").select("chunk", "doc_id", "held_out", "line")
+    chunk_words = coded.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "classes")).alias("number", "w")).select(
+        F.col("chunk").alias("chunk"), "number", F.col("w.words").alias("word"), F.col("w.classes").alias("first_class"))
     for left in range(ROUNDS, -1, -1):
-        lookups = chunk_words.join(classed, "word").select("chunk", "word", "n", "class")
+        lookups = chunk_words.join(classed, "word", "left").select(
+            "chunk", "number", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class"))
         neighbours = stored(neighbour_classes(texts, lookups, left > 0), "neighbour-classes")
         table, size, kinds = np.zeros(CLASSES**2), np.zeros(CLASSES), np.zeros(CLASSES)
         for r in neighbours.where("word = X''").collect():
@@ -228,30 +253,19 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             classed = stored(move_words(classed, neighbours, follow, size), "word-classes")
     train_tokens, vocabulary = int(size.sum()), int(kinds.sum())
     room, base_room = np.log10(size + kinds + 1), np.log10(train_tokens + vocabulary + 1)
-    model = spark.sparkContext.broadcast((frequent, of, follow, room))  # its size is fixed by UNITS and CLASSES
+    start = int(of[0])
 
     def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        frequent, of, follow, room = model.value
-        units = Units(frequent)
-        known = counts["word"].to_pylist()
-        index = {w: i for i, w in enumerate(known)}
-        sizes, sequence = [], []
-        for text in documents["text"]:
-            words = (text.as_py() or b"").lower().split()
-            words.append(END)
-            sizes.append(len(words))
-            sequence.append(np.fromiter((index.setdefault(w, len(index)) for w in words), dtype=np.int32, count=len(words)))
-        n = np.zeros(len(index))
-        n[: len(known)] = counts["n"].to_numpy()
-        unseen = list(index)[len(known):]
-        classes = np.concatenate([counts["class"].to_numpy(), of[np.fromiter(map(units.__getitem__, unseen), dtype=np.int64, count=len(unseen))]])
+        counts = counts.sort_by("number")
+        n, classes = counts["n"].to_numpy(), counts["class"].to_numpy()
         base, emit = np.log10(n + 1) - base_room, np.log10(n + 1) - room[classes]
         rows = []
-        for line in sequence:
+        for packed in documents["line"]:
+            line = unpack(packed.as_py())
             own = classes[line]
-            before = np.concatenate([of[:1], own[:-1]])
-            rows.append((int((n[line] > 0).sum()), base[line].sum(), emit[line].sum() + follow[before, own].sum()))
-        n_known, base_score, full = zip(*rows)
+            before = np.concatenate([[start], own[:-1]])
+            rows.append((len(line), int((n[line] > 0).sum()), base[line].sum(), emit[line].sum() + follow[before, own].sum()))
+        sizes, n_known, base_score, full = zip(*rows)
         return pa.table({"doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": pa.array(sizes, pa.int64()),
                          "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array([int(train_tokens)] * len(sizes), pa.int64()),
                          "base_score": pa.array(base_score, pa.float64()), "score": pa.array(full, pa.float64())})

@@ -7,6 +7,8 @@ and ``bytes.lower()`` lower-cases A-Z alone, so most operators work on bytes.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,6 +23,38 @@ ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "b
 TEXTS_AT_ONCE = 1000
 
 
+class Memo(dict):
+    """Results of ``compute`` by text, up to about ``most_bytes`` of them, then started anew.
+
+    Results of long texts are not kept: these hardly come again, and one could fill the memory.
+    """
+
+    LONGEST, OVERHEAD = 64, 250
+
+    def __init__(self, compute: Callable, most_bytes: int):
+        super().__init__()
+        self.compute, self.most_bytes, self.size = compute, most_bytes, 0
+
+    def __missing__(self, text):
+        out = self.compute(text)
+        if len(text) <= self.LONGEST:
+            if self.size >= self.most_bytes:
+                self.clear()
+                self.size = 0
+            self.size += self.OVERHEAD + len(text) + len(out)
+            self[text] = out
+        return out
+
+
+def release_memory() -> None:
+    """Hand back memory that a finished task no longer uses, since Spark keeps its Python workers for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+    if trim:
+        trim(0)
+
+
 def arrow_type(kind: str) -> pa.DataType:
     """The Arrow type of a scalar, ``array<scalar>`` or ``array<struct<..>>`` column."""
     if kind.startswith("array<"):
@@ -43,8 +77,12 @@ def map_batches(df: DataFrame, columns: dict[str, str],
     names = [f.name for f in kept] + list(columns)
 
     def run(batches):
-        for values in make()(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(v, type=t) if t else v for v, t in zip(values, types)], names=names)
+        try:
+            for values in make()(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(v, type=t) if t else v for v, t in zip(values, types)], names=names)
+        finally:
+            values = None
+            release_memory()
 
     new = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns.items()))
     return df.mapInArrow(run, StructType([*kept, *new.fields]))

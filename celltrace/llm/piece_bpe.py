@@ -18,11 +18,11 @@ from functools import lru_cache
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from celltrace.llm.common import map_texts
+from celltrace.llm.common import Memo, map_texts
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MOST_CACHED = 400_000
+CACHE_BYTES = 24_000_000
 
 
 def read_vocabulary(model_file: str) -> tuple:
@@ -43,20 +43,6 @@ def read_vocabulary(model_file: str) -> tuple:
     return tuple((p.piece, p.score, kinds.get(p.type, "control")) for p in model.pieces)
 
 
-class Encoded(dict):
-    """Results by text, filled on demand and started anew when full."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= MOST_CACHED:
-            self.clear()
-        self[text] = out = self.encode(text)
-        return out
-
-
 class PieceCodec:
     """Encoder and decoder for one vocabulary, with ids 1 and 2 as begin and end."""
 
@@ -80,7 +66,7 @@ class PieceCodec:
         self.matches.make_automaton()
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.length = {i: len(p) for i, p in self.text.items()}
-        self.chunks, self.runs = Encoded(self.encode_chunk), Encoded(self.encode_run)
+        self.chunks, self.runs = Memo(self.encode_chunk, CACHE_BYTES), Memo(self.encode_run, CACHE_BYTES)
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-ranked adjacent pair, the leftmost of equals, until none is in the vocabulary."""

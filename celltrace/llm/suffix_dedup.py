@@ -30,7 +30,7 @@ FACTOR = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=1)  # emptied at the end of a task
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """FACTOR^i and its inverse modulo 2^64."""
     out = []
@@ -179,6 +179,7 @@ def find_pieces(docs: DataFrame, window: int) -> DataFrame:
                         text, start, count, anchor, content = cut_pieces(texts.slice(begin, i + 1 - begin).to_pylist(), window)
                         yield [keys.slice(begin, i + 1 - begin).take(text), start.astype(np.int32), count.astype(np.int32), anchor, content]
                         begin, size = i + 1, 0
+            powers.cache_clear()
         return run
 
     columns = {"key": "long", "start": "int", "count": "int", "anchor": "long", "content": "long"}
@@ -264,7 +265,8 @@ def repeated_spans(docs: DataFrame, keep: list[str], window: int = WINDOW) -> Da
     found = compare_pieces(fetched.where("not crowded"), window).union(compare_windows(fetched.where("crowded"), window))
     spans = shared.where("not differ").selectExpr("key", "start as lo", f"start + count - 1 + {window} as hi").union(
         mixed.join(found, ["anchor", "content"]).selectExpr("key", "start + lo", f"start + hi - 1 + {window}"))
-    return texts.join(spans.groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans")), "key", "left")
+    # A set, since rows that repeat an id and text have the same spans under the same key.
+    return texts.join(spans.groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("spans")), "key", "left")
 
 
 def remove_repeats(docs: DataFrame, keep: tuple = ("doc_id",), window: int = WINDOW, with_text: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from celltrace.llm.common import TEXTS_AT_ONCE, map_batches, with_running_total
 from celltrace.llm.range_coder import decode_frame, encode_frame
 
 FRAME_IDS = 1 << 21
-MOST_CACHED = 600_000
+MOST_CACHED = 250_000
 # A word and the marks after it: the tokenizer separates these itself, so they can be looked up apart.
 WORD_AND_MARKS = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
 
@@ -88,7 +88,7 @@ def word_tokens(tokenizer_json: str) -> WordTokens:
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Tokenize every whole text (null: empty), append ``end_id``, write ids in ascending doc_id order.
 
-    Null ids come first; documents with equal ids are ordered by text.
+    Null ids come first; documents with equal ids are ordered by a hash of their text.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -119,8 +119,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-    ordered = (docs.select(F.col("doc_id").cast("long"), text).repartitionByRange(width, F.col("doc_id").asc_nulls_first(), "text")
-               .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text"))
+    # A hash parts equal ids, as Spark sends a sample of the keys to the machine that starts the job.
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    ordered = docs.select(F.col("doc_id").cast("long"), text).repartitionByRange(width, *order).sortWithinPartitions(*order)
     map_batches(ordered, {"part": "int", "frame": "int", "n_ids": "long", "doc_ids": "array<long>", "n_tokens": "array<long>",
                           "data": "binary"}, make).write.option("compression", "none").parquet(path)
 
