@@ -66,22 +66,25 @@ def slot_schedule(spark, slots: list[int]) -> DataFrame:
     })
     # Positions below i that agree with i above digit b, where i has a 1 and they a 0, have the points
     # k * 2^(digits - b) + rest for k below 2^b. ``below`` counts those under a bound.
-    below = ("least(greatest(shiftright({a} - (point & (shiftleft(1L, {d} - 1 - b) - 1)) + shiftleft(1L, {d} - b) - 1,"
-             " {d} - b), 0L), shiftleft(1L, b))")
-    rank = (f"aggregate(sequence(0, {digits - 1}), 0L, (n, b) -> n + if(shiftright(position, b) & 1 = 1, "
-            f"{below.format(a='hi', d=digits)} - {below.format(a='lo', d=digits)}, 0L))")
+    below = "least(greatest(shiftright({a} - (point & {mask}L) + {step}L - 1, {free}), 0L), {most}L)"
+    terms = []
+    for b in range(digits):
+        numbers = {"mask": (1 << (digits - 1 - b)) - 1, "step": 1 << (digits - b), "free": digits - b, "most": 1 << b}
+        terms.append(f"if(shiftright(position, {b}) & 1 = 1, {below.format(a='hi', **numbers)} - {below.format(a='lo', **numbers)}, 0L)")
+    rank = " + ".join(terms)
     return owned.select("position", "source_no", F.expr(rank).alias("rank"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE,
                 most: int = MOST_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 11) -> tuple[DataFrame, DataFrame]:
-    """Mix all documents; returns (the mix, the documents with what was taken of each).
+    """Mix all documents; returns (the mix, the documents with what was taken of each and where it is first played).
 
     ``weights`` repeat over the sources in code point order, null last; together
     the sources give ``total_share`` times all words. The mix has one row for each
-    run of words that a slot takes: position, doc_id, key, first_word, words. The
-    documents come with size, source_size, target and taken. Texts that are null
-    or have no words take no part (taken 0); repeated rows are mixed one by one.
+    run of words that a slot takes: position, doc_id, key, row (its number), size, pass (how often
+    the source was played before), first_word, words. The documents come with size, source_size, target,
+    taken and first_position, their place in the mix. Texts that are null or have no words
+    take no part (taken 0, no place); repeated rows are mixed one by one.
     """
     spark = docs.sparkSession
     sized = stored(docs.select("doc_id", "source", row_key().alias("key"), word_count(F.col("text")).alias("size")), "sizes")
@@ -106,20 +109,25 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float =
         "to", F.least(F.col("from") + F.col("size"), F.col("take"))).where("to > from")
     pieces = runs.select("*", F.explode(F.expr(f"sequence(from div {block_words}, (to - 1) div {block_words})")).alias("rank"))
     begin = F.greatest(F.col("from"), F.col("rank") * block_words)
-    slots = slot_schedule(spark, [-(-k // block_words) for k in takes])
+    slots = stored(slot_schedule(spark, [-(-k // block_words) for k in takes]), "slots")
     mix = pieces.join(slots, ["source_no", "rank"]).select(
-        "position", "doc_id", "key", "_row", (begin - F.col("from")).alias("first_word"),
+        "position", "doc_id", "key", F.col("_row").alias("row"), "size", "pass", (begin - F.col("from")).alias("first_word"),
         (F.least(F.col("to"), (F.col("rank") + 1) * block_words) - begin).alias("words"))
-    taken = mix.groupBy("_row").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy(F.col("row").alias("_row")).agg(F.sum("words").alias("taken"), F.min(F.struct("position", "first_word")).alias("first"))
     result = placed.join(taken, "_row", "left").select(
-        "doc_id", "key", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-    return mix.drop("_row"), result
+        "doc_id", "key", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.col("first.position").alias("first_position"))
+    return mix, result
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents as often as the mix plays them, whole: taken words over size, rounded, give the copies."""
-    _, taken = mix_sources(docs, **options)
-    copies = taken.where("2 * taken >= size and size > 0").groupBy(F.col("key").alias("_key")).agg(
-        F.max(F.expr("(2 * taken + size) div (2 * size)")).alias("_copies"))
-    return docs.withColumn("_key", row_key()).join(copies, "_key").select(
-        *docs.columns, F.explode(F.expr("sequence(1L, _copies)")).alias("_copy")).select(*docs.columns)
+    """The documents in the order of the mix, whole, once for each pass that plays at least half of their words.
+
+    Every stretch of the result so has nearly the target shares. Rows that repeat an id and text are played alike.
+    """
+    mix, _ = mix_sources(docs, **options)
+    plays = mix.groupBy("row", "key", "pass", "size").agg(F.min("position").alias("position"), F.sum("words").alias("words"))
+    plays = plays.where("2 * words >= size").groupBy(F.col("key").alias("_key"), "pass").agg(F.min("position").alias("_position")).drop("pass")
+    played = docs.withColumn("_key", row_key()).join(plays, "_key")
+    order = ["_position", "_key"]
+    return played.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)

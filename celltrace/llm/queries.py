@@ -34,9 +34,9 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_sources(spark, tables_dir):
-    """What a mix of all sources at weights 3, 1, 2 takes of each document."""
+    """What a mix of all sources at weights 3, 1, 2 takes of each document, and where in the mix it comes first."""
     _, taken = mixing.mix_sources(documents(spark, tables_dir))
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
 def fingerprint_documents(spark, tables_dir):

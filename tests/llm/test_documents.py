@@ -60,6 +60,54 @@ def test_mix_reaches_targets_without_overuse(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs)[1].count() == 0
 
 
+def play(texts, size=16, seed=11):
+    """The mix played slot by slot: (position, doc_id, first word, words), and each document's first position."""
+    sources = defaultdict(list)
+    for doc_id, words, source, key, order in texts:
+        sources[source].append((order, key, doc_id is not None, doc_id, words))
+    names = sorted(sources, key=lambda s: (s is None, s or ""))
+    streams = [[(d, i) for *_, d, words in sorted(sources[s], key=lambda r: r[:4]) for i in range(words)] for s in names]
+    takes = [int(t) for t in mixing.source_targets([len(s) for s in streams], [(3, 1, 2)[i % 3] for i in range(len(names))],
+                                                   1.5 * sum(map(len, streams)))]
+    slots = [-(-t // size) for t in takes]
+    digits = (sum(slots) - 1).bit_length()
+    played, out = [0] * len(names), []
+    for i in range(1 << digits):
+        point = int(f"{i:0{digits}b}"[::-1], 2)
+        source = next((k for k in range(len(names)) if point < sum(slots[: k + 1])), None)
+        if source is not None:
+            block = range(played[source] * size, min(takes[source], (played[source] + 1) * size))
+            played[source] += 1
+            out += [(i, *streams[source][w % len(streams[source])]) for w in block]
+    return out
+
+
+def test_mix_equals_one_played_slot_by_slot(spark):
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, "w " * int(n), f"s{i % 4}" if i % 4 else None) for i, n in enumerate(rng.integers(0, 60, 80))],
+                                 "doc_id long, text string, source string")
+    texts = [(r.doc_id, len(r.text.split()), r.source, r.key, r.order) for r in docs.withColumn("key", mixing.row_key()).withColumn(
+        "order", F.xxhash64("key", F.lit(11))).collect()]
+    mix, taken = mixing.mix_sources(docs, block_words=16)
+    got = sorted((r.position, r.doc_id, r.first_word + i) for r in mix.collect() for i in range(r.words))
+    expected = play(texts)
+    assert got == sorted(expected)
+    first = {}
+    for position, doc_id, _ in expected:
+        first.setdefault(doc_id, position)
+    assert {r.doc_id: r.first_position for r in taken.collect()} == {i: first.get(i) for i, *_ in texts}
+
+
+def test_every_stretch_of_the_mixed_documents_has_the_target_shares(spark):
+    docs = spark.range(3000).select("*", F.lit("a b c d e f g h").alias("text"), F.when(F.col("id") < 1500, "x").when(F.col("id") < 2300, "y").otherwise("z").alias("source"))
+    mixed = [r.source for r in mixing.mixed_documents(docs.withColumnRenamed("id", "doc_id"), block_words=16).collect()]
+    counts = Counter(mixed)
+    assert len(mixed) == 4500
+    for at in range(0, 4500, 500):
+        part = Counter(mixed[at:at + 500])
+        assert all(abs(part[s] / 500 - counts[s] / 4500) < 0.04 for s in "xyz")
+
+
 def test_mixed_documents_keep_their_columns(odd_docs):
     mixed = mixing.mixed_documents(odd_docs)
     assert mixed.columns == odd_docs.columns
