@@ -165,32 +165,72 @@ def number_words(docs: DataFrame, frequent: list[bytes], of: np.ndarray) -> Data
 
 
 def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
-    """Class pairs in training documents (word empty, code first * CLASSES + second), and if ``moving``
-    how often each word seen LEAST_COUNT times stands before (code: class) and after (CLASSES + class) each class."""
-    names = ["word", "code", "n"]
+    """How often each class stands beside each word in training documents: word and ``seen``, 2 * CLASSES numbers.
+
+    The first half counts the classes after the word, the second those before it. Only words seen
+    LEAST_COUNT times are counted, and only if ``moving``. The table of class pairs comes in the rows
+    whose word begins with END, cut to the same length.
+    """
+    width = 2 * CLASSES
 
     def count(documents: pa.Table, known: pa.Table) -> pa.Table:
         documents = documents.filter(pc.invert(documents["held_out"]))
         if not documents.num_rows:
-            return pa.table([pa.array([], pa.binary()), pa.array([], pa.int64()), pa.array([], pa.int64())], names=names)
+            return pa.table([pa.array([], pa.binary()), pa.array([], pa.binary())], names=["word", "seen"])
         known = known.sort_by("number")
-        words, of = known["word"], known["class"].to_numpy()
-        lines = [np.zeros(1, dtype=np.int64)] + [unpack(line.as_py()) for line in documents["line"]]
-        line = np.concatenate(lines)
+        of = known["class"].to_numpy()
+        line = np.concatenate([np.zeros(1, dtype=np.int64)] + [unpack(line.as_py()) for line in documents["line"]])
         before, after = line[:-1], line[1:]
-        pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2)
-        found, codes, n = [b""] * len(pairs), np.arange(len(pairs)), pairs
+        pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2).reshape(-1, width)
+        words, seen = pa.array([END + bytes([i]) for i in range(len(pairs))]), pairs
         if moving:
             moves = known["n"].to_numpy() >= LEAST_COUNT
             moves[0] = False
-            both = np.concatenate([(before * 2 * CLASSES + of[after])[moves[before]], (after * 2 * CLASSES + CLASSES + of[before])[moves[after]]])
-            both, times = np.unique(both, return_counts=True)
-            found += words.take(pa.array(both // (2 * CLASSES))).to_pylist()
-            codes, n = np.concatenate([codes, both % (2 * CLASSES)]), np.concatenate([n, times])
-        return pa.table([pa.array(found, pa.binary()), pa.array(codes, pa.int64()), pa.array(n, pa.int64())], names=names)
+            row = np.cumsum(moves) - 1
+            codes = np.concatenate([(row[before] * width + of[after])[moves[before]], (row[after] * width + CLASSES + of[before])[moves[after]]])
+            beside = np.bincount(codes, minlength=width * int(moves.sum())).reshape(-1, width)
+            here = np.flatnonzero(beside.any(axis=1))
+            words = pa.concat_arrays([words, known["word"].combine_chunks().take(np.flatnonzero(moves)[here])])
+            seen = np.concatenate([pairs, beside[here]])
+        return pa.table([words, vectors(seen)], names=["word", "seen"])
+
+    parts = texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "word binary, seen binary")
+    return add_up(parts)
+
+
+def vectors(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one value of whole numbers of 64 bits; Spark compresses the many zeros."""
+    size = 8 * rows.shape[1]
+    data = np.ascontiguousarray(rows, dtype="<i8")
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(rows), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def matrix(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), dtype="<i8").reshape(-1, 2 * CLASSES)
+
+
+def add_up(parts: DataFrame) -> DataFrame:
+    """One row per word, with the sum of its vectors. They stream by in order of words, one for each chunk at most."""
+    def make():
+        def run(batches):
+            last, total = None, None
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                words, seen = batch.column(0).to_pylist(), matrix(batch.column(1))
+                starts = np.array([i for i, w in enumerate(words) if i == 0 or w != words[i - 1]])
+                sums, names = np.add.reduceat(seen, starts, axis=0), [words[i] for i in starts]
+                if last == names[0]:
+                    sums[0] += total
+                elif last is not None:
+                    yield [[last], vectors(total[None])]
+                last, total = names[-1], sums[-1]
+                yield [names[:-1], vectors(sums[:-1])]
+            if last is not None:
+                yield [[last], vectors(total[None])]
+        return run
 
-    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "word binary, code long, n long").groupBy(
-        "word", "code").agg(F.sum("n").alias("n"))
+    return map_batches(parts.repartition("word").sortWithinPartitions("word"), {"word": "binary", "seen": "binary"}, make)
 
 
 def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, size: np.ndarray) -> DataFrame:
@@ -198,17 +238,15 @@ def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, si
     def make():
         def run(batches):
             for batch in batches:
-                word, n, old, codes, times = batch.columns
-                seen = np.zeros((batch.num_rows, 2 * CLASSES))
-                lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
-                seen[np.repeat(np.arange(batch.num_rows), lengths), codes.flatten().to_numpy()] = times.flatten().to_numpy()
-                gain = seen[:, :CLASSES] @ follow.T + seen[:, CLASSES:] @ follow - np.outer(n.to_numpy(), np.log10(size + 1))
-                yield [word, n, np.where(lengths > 0, gain.argmax(axis=1), old.to_numpy())]
+                word, n, old, seen = batch.columns
+                new, known = old.to_numpy().copy(), seen.is_valid().to_numpy(zero_copy_only=False)
+                beside = matrix(seen.drop_null())
+                gain = beside[:, :CLASSES] @ follow.T + beside[:, CLASSES:] @ follow - np.outer(n.to_numpy()[known], np.log10(size + 1))
+                new[known] = gain.argmax(axis=1)
+                yield [word, n, new]
         return run
 
-    # At most two entries a class for each word.
-    lists = neighbours.where("word != X''").groupBy("word").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
-    return map_batches(classed.join(lists, "word", "left").select("word", "n", "class", "codes", "times"),
+    return map_batches(classed.join(neighbours, "word", "left").select("word", "n", "class", "seen"),
                        {"word": "binary", "n": "long", "class": "long"}, make)
 
 
@@ -239,12 +277,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     chunk_words = coded.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "classes")).alias("number", "w")).select(
         F.col("chunk").alias("chunk"), "number", F.col("w.words").alias("word"), F.col("w.classes").alias("first_class"))
     for left in range(ROUNDS, -1, -1):
-        lookups = chunk_words.join(classed, "word", "left").select(
-            "chunk", "number", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class"))
+        lookups = stored(chunk_words.join(classed, "word", "left").select(
+            "chunk", "number", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class")), "chunk-words")
         neighbours = stored(neighbour_classes(texts, lookups, left > 0), "neighbour-classes")
+        pairs = neighbours.where(F.substring("word", 1, 1) == F.lit(END)).orderBy("word").toArrow()
         table, size, kinds = np.zeros(CLASSES**2), np.zeros(CLASSES), np.zeros(CLASSES)
-        for r in neighbours.where("word = X''").collect():
-            table[r["code"]] = r["n"]
+        if pairs.num_rows:
+            table = matrix(pairs["seen"]).astype(float)
         for r in classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
             size[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
         table, share = table.reshape(CLASSES, CLASSES), (size + 1) / (size.sum() + CLASSES)

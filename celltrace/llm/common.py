@@ -21,6 +21,7 @@ from celltrace.session import shared_root, work_dir
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
                "string": pa.string(), "binary": pa.binary()}
 TEXTS_AT_ONCE = 1000
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Memo(dict):
@@ -121,10 +122,18 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and read it from there, which cuts its lineage."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table once to the shared work folder and read it from there, which cuts its lineage.
+
+    Nothing needs the shuffles behind it any more, so Spark deletes their files at once, not some time later.
+    """
+    spark = df.sparkSession
+    path, before = work_dir(spark, name), spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:

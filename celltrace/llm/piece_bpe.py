@@ -22,7 +22,7 @@ from celltrace.llm.common import Memo, map_texts
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHE_BYTES = 24_000_000
+CACHE_BYTES = 64_000_000
 
 
 def read_vocabulary(model_file: str) -> tuple:

@@ -115,7 +115,9 @@ def test_classes_beat_single_words_on_held_out_documents(spark):
 
 def test_words_of_equal_ending_move_by_their_neighbours(spark):
     classed = spark.createDataFrame([(b"redun", 9, 7), (b"bluun", 9, 7), (b"rarun", 1, 7)], "word binary, n long, class long")
-    neighbours = spark.createDataFrame([(b"redun", class_lm.CLASSES + 1, 9), (b"bluun", class_lm.CLASSES + 2, 9)], "word binary, code long, n long")
+    seen = np.zeros((2, 2 * class_lm.CLASSES), dtype=np.int64)
+    seen[0, class_lm.CLASSES + 1] = seen[1, class_lm.CLASSES + 2] = 9
+    neighbours = spark.createDataFrame([(w, row.tobytes()) for w, row in zip((b"redun", b"bluun"), seen)], "word binary, seen binary")
     follow = np.full((class_lm.CLASSES, class_lm.CLASSES), -3.0)
     follow[1, 3] = follow[2, 4] = -0.1
     moved = class_lm.move_words(classed, neighbours, follow, np.ones(class_lm.CLASSES))
