@@ -165,32 +165,34 @@ def number_words(docs: DataFrame, frequent: list[bytes], of: np.ndarray) -> Data
 
 
 def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
-    """Class pairs in training documents (word empty, code first * CLASSES + second), and if ``moving``
-    how often each word seen LEAST_COUNT times stands before (code: class) and after (CLASSES + class) each class."""
-    names = ["word", "code", "n"]
+    """Class pairs in training documents (code: -1 - first * CLASSES - second), and if ``moving`` how often each word
+    seen LEAST_COUNT times stands before (code: id * 2 * CLASSES + class) and after (CLASSES more) each class: (code, n).
+
+    There are about as many rows as words in all texts, so they are kept small."""
+    names = ["code", "n"]
 
     def count(documents: pa.Table, known: pa.Table) -> pa.Table:
         documents = documents.filter(pc.invert(documents["held_out"]))
         if not documents.num_rows:
-            return pa.table([pa.array([], pa.binary()), pa.array([], pa.int64()), pa.array([], pa.int64())], names=names)
+            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int32())], names=names)
         known = known.sort_by("number")
-        words, of = known["word"], known["class"].to_numpy()
+        of = known["class"].to_numpy()
         lines = [np.zeros(1, dtype=np.int64)] + [unpack(line.as_py()) for line in documents["line"]]
         line = np.concatenate(lines)
         before, after = line[:-1], line[1:]
         pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2)
-        found, codes, n = [b""] * len(pairs), np.arange(len(pairs)), pairs
+        codes, n = -1 - np.arange(len(pairs)), pairs
         if moving:
             moves = known["n"].to_numpy() >= LEAST_COUNT
             moves[0] = False
             both = np.concatenate([(before * 2 * CLASSES + of[after])[moves[before]], (after * 2 * CLASSES + CLASSES + of[before])[moves[after]]])
             both, times = np.unique(both, return_counts=True)
-            found += words.take(pa.array(both // (2 * CLASSES))).to_pylist()
-            codes, n = np.concatenate([codes, both % (2 * CLASSES)]), np.concatenate([n, times])
-        return pa.table([pa.array(found, pa.binary()), pa.array(codes, pa.int64()), pa.array(n, pa.int64())], names=names)
+            ids = known["id"].to_numpy()[both // (2 * CLASSES)]
+            codes, n = np.concatenate([codes, ids * 2 * CLASSES + both % (2 * CLASSES)]), np.concatenate([n, times])
+        return pa.table([pa.array(codes, pa.int64()), pa.array(n, pa.int32())], names=names)
 
-    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "word binary, code long, n long").groupBy(
-        "word", "code").agg(F.sum("n").alias("n"))
+    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "code long, n int").groupBy(
+        "code").agg(F.sum("n").alias("n"))
 
 
 def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, size: np.ndarray) -> DataFrame:
@@ -198,18 +200,19 @@ def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, si
     def make():
         def run(batches):
             for batch in batches:
-                word, n, old, codes, times = batch.columns
+                word, ids, n, old, codes, times = batch.columns
                 seen = np.zeros((batch.num_rows, 2 * CLASSES))
                 lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
                 seen[np.repeat(np.arange(batch.num_rows), lengths), codes.flatten().to_numpy()] = times.flatten().to_numpy()
                 gain = seen[:, :CLASSES] @ follow.T + seen[:, CLASSES:] @ follow - np.outer(n.to_numpy(), np.log10(size + 1))
-                yield [word, n, np.where(lengths > 0, gain.argmax(axis=1), old.to_numpy())]
+                yield [word, ids, n, np.where(lengths > 0, gain.argmax(axis=1), old.to_numpy())]
         return run
 
     # At most two entries a class for each word.
-    lists = neighbours.where("word != X''").groupBy("word").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
-    return map_batches(classed.join(lists, "word", "left").select("word", "n", "class", "codes", "times"),
-                       {"word": "binary", "n": "long", "class": "long"}, make)
+    lists = neighbours.where("code >= 0").select(
+        F.expr(f"code div {2 * CLASSES}").alias("id"), (F.col("code") % (2 * CLASSES)).alias("code"), "n").groupBy("id").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
+    return map_batches(classed.join(lists, "id", "left").select("word", "id", "n", "class", "codes", "times"),
+                       {"word": "binary", "id": "long", "n": "long", "class": "long"}, make)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -220,7 +223,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     and score (under the class model). Unseen words are scored by their ending's class.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    words = stored(count_words(docs), "word-counts")
+    words = stored(count_words(docs).withColumn("id", F.monotonically_increasing_id()), "word-counts")
     frequent = [bytes(r["word"]) for r in words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     of = exchange(count_pairs(docs, frequent))
 
@@ -229,10 +232,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
         def run(batches):
             for batch in batches:
-                yield [batch.column(0), batch.column(1), [of[units[w]] for w in batch.column(0).to_pylist()]]
+                yield [*batch.columns, [of[units[w]] for w in batch.column(0).to_pylist()]]
         return run
 
-    classed = stored(map_batches(words, {"word": "binary", "n": "long", "class": "long"}, first_classes), "word-classes")
+    classed = stored(map_batches(words.select("word", "id", "n"), {"word": "binary", "id": "long", "n": "long", "class": "long"}, first_classes), "word-classes")
 
     coded = stored(number_words(docs, frequent, of), "word-numbers")
     texts = coded.where("words is null").select("chunk", "doc_id", "held_out", "line")
@@ -240,11 +243,11 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         F.col("chunk").alias("chunk"), "number", F.col("w.words").alias("word"), F.col("w.classes").alias("first_class"))
     for left in range(ROUNDS, -1, -1):
         lookups = stored(chunk_words.join(classed, "word", "left").select(
-            "chunk", "number", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class")), "chunk-words")
+            "chunk", "number", F.coalesce("id", F.lit(0)).alias("id"), F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class")), "chunk-words")
         neighbours = stored(neighbour_classes(texts, lookups, left > 0), "neighbour-classes")
         table, size, kinds = np.zeros(CLASSES**2), np.zeros(CLASSES), np.zeros(CLASSES)
-        for r in neighbours.where("word = X''").collect():
-            table[r["code"]] = r["n"]
+        for r in neighbours.where("code < 0").collect():
+            table[-1 - r["code"]] = r["n"]
         for r in classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
             size[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
         table, share = table.reshape(CLASSES, CLASSES), (size + 1) / (size.sum() + CLASSES)

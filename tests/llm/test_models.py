@@ -114,8 +114,8 @@ def test_classes_beat_single_words_on_held_out_documents(spark):
 
 
 def test_words_of_equal_ending_move_by_their_neighbours(spark):
-    classed = spark.createDataFrame([(b"redun", 9, 7), (b"bluun", 9, 7), (b"rarun", 1, 7)], "word binary, n long, class long")
-    neighbours = spark.createDataFrame([(b"redun", class_lm.CLASSES + 1, 9), (b"bluun", class_lm.CLASSES + 2, 9)], "word binary, code long, n long")
+    classed = spark.createDataFrame([(b"redun", 4, 9, 7), (b"bluun", 5, 9, 7), (b"rarun", 6, 1, 7)], "word binary, id long, n long, class long")
+    neighbours = spark.createDataFrame([((4 * 2 + 1) * class_lm.CLASSES + 1, 9), ((5 * 2 + 1) * class_lm.CLASSES + 2, 9)], "code long, n long")
     follow = np.full((class_lm.CLASSES, class_lm.CLASSES), -3.0)
     follow[1, 3] = follow[2, 4] = -0.1
     moved = class_lm.move_words(classed, neighbours, follow, np.ones(class_lm.CLASSES))
