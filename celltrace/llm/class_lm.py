@@ -8,16 +8,17 @@ grouped by ending. From there every word seen a few times moves by itself, all a
 once in each round, by the classes of its neighbours. Rarer and unseen words keep
 the class of their ending.
 
-Word counts are a table, not a broadcast. Texts are read once more after they were
-counted: where they lie, they are cut into chunks and stored as numbers of words, with a
-small dictionary for each chunk. The dictionaries fetch counts and classes in a join, so
-every round ships numbers, not texts.
+Texts are read once. Where they lie, they are cut into chunks and stored as numbers of
+words, with a small dictionary for each chunk. The dictionaries add up to the word counts,
+which are a table, not a broadcast. Words that move lie in buckets, and a chunk sends each
+bucket one packed row with the neighbours of its words, so rounds ship neither texts nor a
+row for each word.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ UNITS = 1 + FREQUENT + ENDINGS
 CLASSES, SWEEPS = 32, 12
 LEAST_COUNT, ROUNDS = 5, 2
 CHUNK_BYTES = 16_000_000
+PLACES = 2 * CLASSES  # of a neighbour: each class after the word, then each class before it
+SLOTS = 1 << 14  # words in a bucket
 
 
 class Units(dict):
@@ -86,133 +89,167 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return of
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Counts of all lower-case words of the training documents, and of text ends: (word, n)."""
-    def make():
-        def run(batches):
-            for batch in batches:
-                counts = Counter()
-                for text in batch.column(0):
-                    counts.update((text.as_py() or b"").lower().split())
-                counts[END] += batch.num_rows
-                yield [list(counts), list(counts.values())]
-        return run
-
-    return map_batches(docs.where("not held_out").select(F.col("text").cast("binary")), {"word": "binary", "n": "long"}, make).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def count_pairs(docs: DataFrame, frequent: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other unit in training documents; a text starts after an end."""
-    def make():
-        units = Units(frequent)
-
-        def run(batches):
-            for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    line = [0]
-                    for text in batch.column(0).slice(at, 2000):
-                        line += map(units.__getitem__, (text.as_py() or b"").lower().split())
-                        line.append(0)
-                    line = np.array(line)
-                    codes, n = np.unique(line[:-1] * UNITS + line[1:], return_counts=True)
-                    yield [codes, n]
-        return run
-
-    counted = map_batches(docs.where("not held_out").select(F.col("text").cast("binary")), {"pair": "long", "n": "long"}, make).groupBy("pair").agg(F.sum("n").alias("n"))
-    found = counted.toArrow()  # at most UNITS squared
-    pairs = np.zeros(UNITS * UNITS)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return pairs.reshape(UNITS, UNITS)
-
-
-def pack(numbers: list[int]) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """Numbers as four planes of bytes, lowest first: most numbers are small, so that Spark compresses the rest away."""
-    return np.array(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return np.asarray(numbers).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def unpack(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def number_words(docs: DataFrame, frequent: list[bytes], of: np.ndarray) -> DataFrame:
-    """All documents as numbers of words, in chunks of about CHUNK_BYTES of text that stay where the texts are.
+def number_words(docs: DataFrame) -> DataFrame:
+    """All documents as numbers of lower-case words, in chunks of about CHUNK_BYTES of text that stay where the texts are.
 
     A row is either a document (chunk, doc_id, held_out, line) or the dictionary of a chunk
-    (chunk, words, classes), with the class that a word's unit has. Number 0 is the end of a text.
+    (chunk, words, counts), with how often training documents have each word. Number 0 is the end of a text.
     """
     def make():
-        units, part = Units(frequent), TaskContext.get().partitionId()
+        first = TaskContext.get().partitionId() << 32
+
+        def new_index():
+            index = defaultdict(None, {END: 0})
+            index.default_factory = index.__len__  # a new word gets the next number
+            return index
+
+        def dictionary(chunk, index, training):
+            counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *training]), minlength=len(index))
+            return chunk, None, None, None, list(index), counts
 
         def run(batches):
-            index, size, chunk = {END: 0}, 0, part << 32
+            chunk, index, training, size = first, new_index(), [], 0
             for batch in batches:
                 rows = []
                 for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    line = [index.setdefault(w, len(index)) for w in (text or b"").lower().split()]
-                    rows.append((chunk, doc_id, held_out, pack([*line, 0]), None, None))
+                    line = np.array([*map(index.__getitem__, (text or b"").lower().split()), 0], dtype=np.uint32)
+                    rows.append((chunk, doc_id, held_out, pack(line), None, None))
                     size += len(text or b"")
+                    if not held_out:
+                        training.append(line)
                     if size >= CHUNK_BYTES:
-                        rows.append((chunk, None, None, None, list(index), [of[units[w]] for w in index]))
+                        rows.append(dictionary(chunk, index, training))
                         yield list(zip(*rows))
-                        rows, index, size, chunk = [], {END: 0}, 0, chunk + 1
+                        rows, chunk, index, training, size = [], chunk + 1, new_index(), [], 0
                 if rows:
                     yield list(zip(*rows))
-            yield [[chunk], [None], [None], [None], [list(index)], [[of[units[w]] for w in index]]]
+            yield [[v] for v in dictionary(chunk, index, training)]
         return run
 
-    columns = {"chunk": "long", "doc_id": "long", "held_out": "boolean", "line": "binary", "words": "array<binary>", "classes": "array<long>"}
+    columns = {"chunk": "long", "doc_id": "long", "held_out": "boolean", "line": "binary", "words": "array<binary>", "counts": "array<long>"}
     return map_batches(docs.select("doc_id", "held_out", F.col("text").cast("binary")), columns, make)
 
 
-def neighbour_classes(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
-    """Class pairs in training documents (code: -1 - first * CLASSES - second), and if ``moving`` how often each word
-    seen LEAST_COUNT times stands before (code: id * 2 * CLASSES + class) and after (CLASSES more) each class: (code, n).
+def number_units(words: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """Add each word's unit and an id: from 0 for words that may move, SLOTS of them to a bucket, and below 0 for others."""
+    def make():
+        units, first = Units(frequent), TaskContext.get().partitionId() << 36
+
+        def run(batches):
+            moving = others = first
+            for batch in batches:
+                word, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                unit = np.array([units[w] for w in word], dtype=np.int64)
+                moves = (n >= LEAST_COUNT) & (unit > 0)
+                ids = np.where(moves, moving - 1 + np.cumsum(moves), -others - np.cumsum(~moves))
+                moving, others = moving + moves.sum(), others + (~moves).sum()
+                yield [word, n, unit, ids]
+        return run
+
+    return map_batches(words.select("word", "n"), {"word": "binary", "n": "long", "unit": "long", "id": "long"}, make)
+
 
-    There are about as many rows as words in all texts, so they are kept small."""
-    names = ["code", "n"]
+def training_line(documents: pa.Table) -> np.ndarray:
+    """Training documents of a chunk as one line of numbers; each starts after an end."""
+    lines = documents.filter(pc.invert(documents["held_out"]))["line"]
+    return np.concatenate([np.zeros(1, dtype=np.int64), *(unpack(line.as_py()) for line in lines)])
 
+
+def count_pairs(texts: DataFrame, lookups: DataFrame) -> np.ndarray:
+    """How often each unit follows each other unit in training documents."""
     def count(documents: pa.Table, known: pa.Table) -> pa.Table:
-        documents = documents.filter(pc.invert(documents["held_out"]))
-        if not documents.num_rows:
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int32())], names=names)
-        known = known.sort_by("number")
-        of = known["class"].to_numpy()
-        lines = [np.zeros(1, dtype=np.int64)] + [unpack(line.as_py()) for line in documents["line"]]
-        line = np.concatenate(lines)
-        before, after = line[:-1], line[1:]
-        pairs = np.bincount(of[before] * CLASSES + of[after], minlength=CLASSES**2)
-        codes, n = -1 - np.arange(len(pairs)), pairs
+        units = known.sort_by("number")["unit"].to_numpy()[training_line(documents)]
+        pairs, n = np.unique(units[:-1] * UNITS + units[1:], return_counts=True)
+        return pa.table({"pair": pa.array(pairs, pa.int64()), "n": pa.array(n, pa.int64())})
+
+    found = texts.groupBy("chunk").cogroup(lookups.select("chunk", "number", "unit").groupBy("chunk")).applyInArrow(
+        count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most UNITS squared
+    pairs = np.zeros(UNITS * UNITS)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(UNITS, UNITS)
+
+
+def count_neighbours(texts: DataFrame, lookups: DataFrame, moving: bool) -> DataFrame:
+    """For each chunk a row with how often classes follow each other in training documents (pairs), and if ``moving``
+    a row for each bucket: the places (id in the bucket * PLACES + place, as differences) where its words have
+    neighbours, and how many."""
+    schema = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "times": pa.binary(), "pairs": pa.list_(pa.int64())})
+
+    def count(documents: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("id")  # so words of a bucket lie together
+        ids, of = known["id"].to_numpy(), known["class"].to_numpy()
+        rank = np.empty(len(ids), dtype=np.int64)
+        rank[known["number"].to_numpy()] = np.arange(len(ids))
+        line = rank[training_line(documents)]
+        classes, moves = of[line], ids[line] >= 0
+        rows = [(None, None, None, np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES**2))]
         if moving:
-            moves = known["n"].to_numpy() >= LEAST_COUNT
-            moves[0] = False
-            both = np.concatenate([(before * 2 * CLASSES + of[after])[moves[before]], (after * 2 * CLASSES + CLASSES + of[before])[moves[after]]])
-            both, times = np.unique(both, return_counts=True)
-            ids = known["id"].to_numpy()[both // (2 * CLASSES)]
-            codes, n = np.concatenate([codes, ids * 2 * CLASSES + both % (2 * CLASSES)]), np.concatenate([n, times])
-        return pa.table([pa.array(codes, pa.int64()), pa.array(n, pa.int32())], names=names)
+            after, before = line[:-1] * PLACES + classes[1:], line[1:] * PLACES + CLASSES + classes[:-1]
+            codes, times = np.unique(np.concatenate([after[moves[:-1]], before[moves[1:]]]), return_counts=True)
+            places = ids[codes // PLACES] * PLACES + codes % PLACES
+            buckets, starts = np.unique(places // (SLOTS * PLACES), return_index=True)
+            for bucket, own, n in zip(buckets, np.split(places, starts[1:]), np.split(times, starts[1:])):
+                rows.append((bucket, pack(np.diff(own, prepend=bucket * SLOTS * PLACES)), pack(n), None))
+        return pa.Table.from_arrays([pa.array(v, type=t) for v, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    return texts.groupBy("chunk").cogroup(lookups.select("chunk", "number", "id", "class").groupBy("chunk")).applyInArrow(
+        count, "bucket long, places binary, times binary, pairs array<long>")
 
-    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(count, "code long, n int").groupBy(
-        "code").agg(F.sum("n").alias("n"))
 
+def move_words(neighbours: DataFrame, follow: np.ndarray, size: np.ndarray) -> DataFrame:
+    """Give each word with ``neighbours`` the class in which the class model finds its places likeliest: (id, class, n).
+
+    A task adds up one bucket after the other, so its memory doesn't grow with the corpus.
+    """
+    def moved(bucket: int, seen: np.ndarray) -> list:
+        seen = seen.reshape(SLOTS, PLACES)
+        n = seen[:, :CLASSES].sum(axis=1)  # a word always has something after it
+        here = np.flatnonzero(n)
+        gain = seen[here, :CLASSES] @ follow.T + seen[here, CLASSES:] @ follow - np.outer(n[here], np.log10(size + 1))
+        return [bucket * SLOTS + here, gain.argmax(axis=1), n[here].astype(np.int64)]
 
-def move_words(classed: DataFrame, neighbours: DataFrame, follow: np.ndarray, size: np.ndarray) -> DataFrame:
-    """Give each word with ``neighbours`` the class in which the class model finds its places likeliest."""
     def make():
         def run(batches):
+            bucket = seen = None
             for batch in batches:
-                word, ids, n, old, codes, times = batch.columns
-                seen = np.zeros((batch.num_rows, 2 * CLASSES))
-                lengths = pc.fill_null(pc.list_value_length(codes), 0).to_numpy(zero_copy_only=False)
-                seen[np.repeat(np.arange(batch.num_rows), lengths), codes.flatten().to_numpy()] = times.flatten().to_numpy()
-                gain = seen[:, :CLASSES] @ follow.T + seen[:, CLASSES:] @ follow - np.outer(n.to_numpy(), np.log10(size + 1))
-                yield [word, ids, n, np.where(lengths > 0, gain.argmax(axis=1), old.to_numpy())]
+                for row, places, times in zip(*(c.to_pylist() for c in batch.columns)):
+                    if row != bucket:
+                        if seen is not None:
+                            yield moved(bucket, seen)
+                        bucket, seen = row, np.zeros(SLOTS * PLACES)
+                    seen[np.cumsum(unpack(places))] += unpack(times)
+            if seen is not None:
+                yield moved(bucket, seen)
         return run
 
-    # At most two entries a class for each word.
-    lists = neighbours.where("code >= 0").select(
-        F.expr(f"code div {2 * CLASSES}").alias("id"), (F.col("code") % (2 * CLASSES)).alias("code"), "n").groupBy("id").agg(F.collect_list("code").alias("codes"), F.collect_list("n").alias("times"))
-    return map_batches(classed.join(lists, "id", "left").select("word", "id", "n", "class", "codes", "times"),
-                       {"word": "binary", "id": "long", "n": "long", "class": "long"}, make)
+    rows = neighbours.where("bucket is not null").select("bucket", "places", "times").repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(rows, {"id": "long", "class": "long", "n": "long"}, make)
+
+
+def transitions(neighbours: DataFrame, size: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each other class, smoothed by the classes' sizes."""
+    table = np.zeros(CLASSES**2)
+    for r in neighbours.where("pairs is not null").select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        table[r["pos"]] = r["n"]
+    table, share = table.reshape(CLASSES, CLASSES), (size + 1) / (size.sum() + CLASSES)
+    return np.log10((table + 10 * share) / (table.sum(axis=1, keepdims=True) + 10))
+
+
+def class_sizes(counts: DataFrame, label: str, of: np.ndarray) -> np.ndarray:
+    """Tokens and different words of each class, from words seen in training; ``of`` has the class of each label."""
+    sizes = np.zeros((2, CLASSES))
+    for r in counts.where("n > 0").groupBy(label).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        sizes[:, of[r[label]]] += r["n"], r["kinds"]
+    return sizes
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -222,38 +259,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     in training), train_tokens, base_score (log10 probability under add-one unigrams)
     and score (under the class model). Unseen words are scored by their ending's class.
     """
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    words = stored(count_words(docs).withColumn("id", F.monotonically_increasing_id()), "word-counts")
-    frequent = [bytes(r["word"]) for r in words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    of = exchange(count_pairs(docs, frequent))
-
-    def first_classes():
-        units = Units(frequent)
-
-        def run(batches):
-            for batch in batches:
-                yield [*batch.columns, [of[units[w]] for w in batch.column(0).to_pylist()]]
-        return run
-
-    classed = stored(map_batches(words.select("word", "id", "n"), {"word": "binary", "id": "long", "n": "long", "class": "long"}, first_classes), "word-classes")
-
-    coded = stored(number_words(docs, frequent, of), "word-numbers")
+    coded = stored(number_words(docs.select("doc_id", "text", held_out.alias("held_out"))), "word-numbers")
     texts = coded.where("words is null").select("chunk", "doc_id", "held_out", "line")
-    chunk_words = coded.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "classes")).alias("number", "w")).select(
-        F.col("chunk").alias("chunk"), "number", F.col("w.words").alias("word"), F.col("w.classes").alias("first_class"))
-    for left in range(ROUNDS, -1, -1):
-        lookups = stored(chunk_words.join(classed, "word", "left").select(
-            "chunk", "number", F.coalesce("id", F.lit(0)).alias("id"), F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", "first_class").alias("class")), "chunk-words")
-        neighbours = stored(neighbour_classes(texts, lookups, left > 0), "neighbour-classes")
-        table, size, kinds = np.zeros(CLASSES**2), np.zeros(CLASSES), np.zeros(CLASSES)
-        for r in neighbours.where("code < 0").collect():
-            table[-1 - r["code"]] = r["n"]
-        for r in classed.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-            size[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
-        table, share = table.reshape(CLASSES, CLASSES), (size + 1) / (size.sum() + CLASSES)
-        follow = np.log10((table + 10 * share) / (table.sum(axis=1, keepdims=True) + 10))
-        if left:
-            classed = stored(move_words(classed, neighbours, follow, size), "word-classes")
+    chunk_words = coded.where("words is not null").select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")).select(
+        "chunk", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    counts = stored(chunk_words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = [bytes(r["word"]) for r in counts.where((F.col("word") != F.lit(END)) & (F.col("n") > 0)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    words = stored(number_units(counts, frequent), "word-units")
+    numbered = stored(chunk_words.drop("n").join(words, "word").select("chunk", "number", "id", "n", "unit"), "chunk-words")
+
+    of = exchange(count_pairs(texts, numbered))
+    first_class = F.lit(of.tolist())[F.col("unit")]
+    staying = class_sizes(words.where("id < 0"), "unit", of)
+    size, kinds = staying + class_sizes(words.where("id >= 0"), "unit", of)
+    lookups = numbered.withColumn("class", first_class)
+    for _ in range(ROUNDS):
+        neighbours = stored(count_neighbours(texts, lookups, True), "neighbour-classes")
+        moved = stored(move_words(neighbours, transitions(neighbours, size), size), "moved-words")
+        size, kinds = staying + class_sizes(moved, "class", np.arange(CLASSES))
+        lookups = stored(numbered.join(moved.select("id", "class"), "id", "left").withColumn("class", F.coalesce("class", first_class)), "word-classes")
+    follow = transitions(count_neighbours(texts, lookups, False), size)
     train_tokens, vocabulary = int(size.sum()), int(kinds.sum())
     room, base_room = np.log10(size + kinds + 1), np.log10(train_tokens + vocabulary + 1)
     start = int(of[0])
@@ -278,5 +303,5 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             "doc_id": pa.array([], pa.int64()), "held_out": pa.array([], pa.bool_()), **{c: pa.array([], pa.int64()) for c in (
                 "n_tokens", "n_known", "train_tokens")}, **{c: pa.array([], pa.float64()) for c in ("base_score", "score")}})
 
-    return texts.groupBy("chunk").cogroup(lookups.groupBy("chunk")).applyInArrow(
+    return texts.groupBy("chunk").cogroup(lookups.select("chunk", "number", "n", "class").groupBy("chunk")).applyInArrow(
         score_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

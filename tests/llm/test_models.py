@@ -114,12 +114,18 @@ def test_classes_beat_single_words_on_held_out_documents(spark):
 
 
 def test_words_of_equal_ending_move_by_their_neighbours(spark):
-    classed = spark.createDataFrame([(b"redun", 4, 9, 7), (b"bluun", 5, 9, 7), (b"rarun", 6, 1, 7)], "word binary, id long, n long, class long")
-    neighbours = spark.createDataFrame([((4 * 2 + 1) * class_lm.CLASSES + 1, 9), ((5 * 2 + 1) * class_lm.CLASSES + 2, 9)], "code long, n long")
+    counts = spark.createDataFrame([(b"redun", 9), (b"bluun", 9), (b"rarun", 1)], "word binary, n long").coalesce(1)
+    ids = {bytes(r["word"]): r["id"] for r in class_lm.number_units(counts, []).collect()}
+    assert ids[b"rarun"] < 0 <= min(ids[b"redun"], ids[b"bluun"])
+    packed = []  # each word is seen 4 and 5 times, in two chunks
+    for n in (4, 5):
+        places = sorted(ids[w] * class_lm.PLACES + p for w, c in ((b"redun", 1), (b"bluun", 2)) for p in (0, class_lm.CLASSES + c))
+        packed.append((0, class_lm.pack(np.diff(places, prepend=0)), class_lm.pack([n] * 4)))
+    neighbours = spark.createDataFrame(packed, "bucket long, places binary, times binary")
     follow = np.full((class_lm.CLASSES, class_lm.CLASSES), -3.0)
     follow[1, 3] = follow[2, 4] = -0.1
-    moved = class_lm.move_words(classed, neighbours, follow, np.ones(class_lm.CLASSES))
-    assert {bytes(r["word"]): r["class"] for r in moved.collect()} == {b"redun": 3, b"bluun": 4, b"rarun": 7}
+    moved = class_lm.move_words(neighbours, follow, np.ones(class_lm.CLASSES))
+    assert {r["id"]: (r["class"], r["n"]) for r in moved.collect()} == {ids[b"redun"]: (3, 9), ids[b"bluun"]: (4, 9)}
 
 
 def test_pipeline_stages_keep_columns(spark, odd_docs, no_docs):
