@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.llm.common import map_batches, stored
+from celltrace.llm.common import map_batches, stored, stored_at
+from celltrace.sources.fs import delete_folder
 
 END = b"\n"  # no word has this character
 FREQUENT, ENDINGS = 700, 323
@@ -171,8 +172,9 @@ def count_pairs(texts: DataFrame, lookups: DataFrame) -> np.ndarray:
         pairs, n = np.unique(units[:-1] * UNITS + units[1:], return_counts=True)
         return pa.table({"pair": pa.array(pairs, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    found = texts.groupBy("chunk").cogroup(lookups.select("chunk", "number", "unit").groupBy("chunk")).applyInArrow(
-        count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most UNITS squared
+    counted = texts.groupBy("chunk").cogroup(lookups.select("chunk", "number", "unit").groupBy("chunk")).applyInArrow(
+        count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = stored(counted, "unit-pairs").toArrow()  # at most UNITS squared
     pairs = np.zeros(UNITS * UNITS)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs.reshape(UNITS, UNITS)
@@ -272,13 +274,17 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     first_class = F.lit(of.tolist())[F.col("unit")]
     staying = class_sizes(words.where("id < 0"), "unit", of)
     size, kinds = staying + class_sizes(words.where("id >= 0"), "unit", of)
-    lookups = numbered.withColumn("class", first_class)
+    lookups, spent = numbered.withColumn("class", first_class), []
     for _ in range(ROUNDS):
-        neighbours = stored(count_neighbours(texts, lookups, True), "neighbour-classes")
+        neighbours, folder = stored_at(count_neighbours(texts, lookups, True), "neighbour-classes")
         moved = stored(move_words(neighbours, transitions(neighbours, size), size), "moved-words")
         size, kinds = staying + class_sizes(moved, "class", np.arange(CLASSES))
-        lookups = stored(numbered.join(moved.select("id", "class"), "id", "left").withColumn("class", F.coalesce("class", first_class)), "word-classes")
-    follow = transitions(count_neighbours(texts, lookups, False), size)
+        for path in [*spent, folder]:
+            delete_folder(docs.sparkSession, path)
+        lookups, folder = stored_at(numbered.join(moved.select("id", "class"), "id", "left").select(
+            "chunk", "number", "id", "n", F.coalesce("class", first_class).alias("class")), "word-classes")
+        spent = [folder]
+    follow = transitions(stored(count_neighbours(texts, lookups, False), "class-pairs"), size)
     train_tokens, vocabulary = int(size.sum()), int(kinds.sum())
     room, base_room = np.log10(size + kinds + 1), np.log10(train_tokens + vocabulary + 1)
     start = int(of[0])

@@ -122,7 +122,12 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and read it from there, which cuts its lineage.
+    """Write a table once to the shared work folder and read it from there, which cuts its lineage."""
+    return stored_at(df, name)[0]
+
+
+def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The same with the table's folder, for callers that delete it once nothing reads it any more.
 
     Nothing needs the shuffles behind it any more, so Spark deletes their files at once, not some time later.
     """
@@ -133,7 +138,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def with_running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
