@@ -36,6 +36,18 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def move_folder(spark: SparkSession, path: str, final_path: str) -> None:
+    """Rename a folder, so that readers of its new parent see all of its files at once."""
+    fs, p = _fs(spark, path)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final_path)):
+        raise RuntimeError(f"can't move {path} to {final_path}")
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the data files under ``path`` (recursively), skipping markers."""
     fs, p = _fs(spark, path)

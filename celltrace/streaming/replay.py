@@ -1,14 +1,19 @@
 """Replays: a stored log fed to a stream in fixed chunks or spans of ticks,
 and the watermarked windowed mean for live streams.
 
-A file stream takes files in modification-time order, so a replay stages one
-file per chunk (or tick) and sets the files' modification times in replay
-order; with one file per trigger each micro-batch is exactly one chunk.
+Chunks of a fixed number of rows are small. A file stream takes files in
+modification-time order, so these are staged as one file each, with modification
+times in replay order; with one file per trigger each micro-batch is exactly one chunk.
+
+Spans of time can be large, so many tasks write and read each. They are staged
+outside the stream's folder and moved into it one by one, each once the one
+before is done, so that each micro-batch is exactly one span.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +26,7 @@ from celltrace.operators.windows import kept_timed_rows
 from celltrace.plans.analytics import ingestion_log
 from celltrace.session import use_utc, work_dir
 from celltrace.sources.files import listing_parallelism, read_table
-from celltrace.sources.fs import data_files, set_modification_times
+from celltrace.sources.fs import data_files, list_dir, make_folder, move_folder, set_modification_times
 from celltrace.streaming.runner import changelog_writer, read_changelog, run_available
 
 CHUNK_ROWS = 500
@@ -63,6 +68,41 @@ def run_replay(stream: DataFrame, checkpoint: str, batch_fn) -> None:
         run_available(stream, checkpoint, batch_fn, "append")
 
 
+def stage_spans(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into one folder per value of ``span``, each by as many tasks as its share of the rows asks for."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[c for c in rows.columns if c != "span"])
+    rows.repartitionByRange(width, "span", spread).write.mode("errorifexists").partitionBy("span").parquet(path)
+
+
+def replay_spans(rows: DataFrame, root: str, change: Callable[[DataFrame], DataFrame] = lambda stream: stream) -> DataFrame:
+    """Feed ``rows`` to a stream, one value of ``span`` (a long, never null) per micro-batch, ascending.
+
+    Returns what ``change`` makes of the stream in append mode, with the micro-batch
+    that delivered it (``batch``). Values without rows make no micro-batch. A replay that
+    was stopped goes on from the span it had reached, if called again with the same ``root``.
+    """
+    spark = rows.sparkSession
+    staged, arrived = f"{root}/staged", f"{root}/arrived"
+    if "_SUCCESS" not in list_dir(spark, staged):
+        stage_spans(rows, staged)
+    make_folder(spark, arrived)
+    out = change(spark.readStream.schema(rows.schema).parquet(arrived))
+    with listing_parallelism(spark):
+        query = (out.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                 .foreachBatch(changelog_writer(f"{root}/delivered")).start())
+        try:
+            query.processAllAvailable()  # a span that had arrived when an earlier run stopped
+            spans = [name for name in list_dir(spark, staged) if name.startswith("span=")]
+            for name in sorted(spans, key=lambda n: int(n.removeprefix("span="))):
+                move_folder(spark, f"{staged}/{name}", f"{arrived}/{name}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    make_folder(spark, f"{root}/delivered")  # there is none if no rows came
+    return read_changelog(spark, f"{root}/delivered", out.schema)
+
+
 def replay_chunks(rows: DataFrame, root: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Replay ``rows`` (t, source_file, line_no) in chunks of ``chunk_rows`` in that order.
 
@@ -95,12 +135,8 @@ def replay_tick_spans(log: DataFrame, root: str, ticks: int = TICKS_PER_BATCH) -
     Spans without rows make no batch. Returns one row per batch, counted from the
     rows that it delivered: batch_no, first_t, last_t and rows.
     """
-    spark = log.sparkSession
     rows = log.where(F.col("t").isNotNull()).withColumn("span", F.floor(F.col("t") / ticks).cast("long"))
-    stage_in_order(rows, f"{root}/staged", "span")
-    delivered = f"{root}/delivered"
-    run_replay(replay_stream(spark, f"{root}/staged", rows.schema), f"{root}/checkpoint", changelog_writer(delivered))
-    return read_changelog(spark, delivered, rows.schema).groupBy(F.col("batch").alias("batch_no")).agg(
+    return replay_spans(rows, root).groupBy(F.col("batch").alias("batch_no")).agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("rows"))
 
 
@@ -112,16 +148,13 @@ def replay_by_tick_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermarked_mean_by_arrival(spark: SparkSession, tables_dir: str, hours: int = ARRIVAL_HOURS) -> DataFrame:
     """Windowed means of an append-mode stream with a watermark, fed with ``hours`` of arrivals per micro-batch.
 
-    Rows for windows behind the watermark are dropped. A window is output once, when the watermark passes its end.
+    The watermark is 10 minutes below the newest event of all earlier micro-batches. Rows for windows
+    behind it are dropped. A window is output once, when the watermark passes its end.
     """
     use_utc(spark)
-    root = work_dir(spark, "watermarked")
     rows = kept_timed_rows(read_table(spark, tables_dir, "feed_messages"), keep=["arrival_ts"]).select(
         "phone_id", "event_time", "x", "y", F.floor(F.unix_timestamp("arrival_ts") / (3600 * hours)).cast("long").alias("span"))
-    stage_in_order(rows, f"{root}/staged", "span")
-    means = watermarked_mean_stream(replay_stream(spark, f"{root}/staged", rows.schema))
-    run_replay(means, f"{root}/checkpoint", changelog_writer(f"{root}/closed"))
-    return read_changelog(spark, f"{root}/closed", means.schema).drop("batch")
+    return replay_spans(rows, work_dir(spark, "watermarked"), watermarked_mean_stream).drop("batch")
 
 
 def watermarked_mean_stream(rows: DataFrame, size: str = "1 minute", delay: str = "10 minutes",
@@ -154,15 +187,14 @@ SELECT CAST(row_number() OVER (ORDER BY first_t) - 1 AS BIGINT) AS batch_no, fir
 )
 """
 
-# Ten minutes below the newest event is the watermark that closes windows in the next micro-batch and drops
-# late rows from the one after it.
+# Ten minutes below the newest event of all earlier micro-batches is the watermark that drops late rows.
 WATERMARKED_MEAN_BY_ARRIVAL_SQL = f"""
 WITH kept AS (
   SELECT phone_id, x, y, event_time, CAST(floor(epoch(arrival_ts) / 21600) AS BIGINT) AS span,
          date_trunc('minute', event_time) AS window_start
   FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL AND event_code IS NOT NULL AND event_code <> 1),
 marks AS (
-  SELECT span, max(max(event_time)) OVER (ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 MINUTE AS mark
+  SELECT span, max(max(event_time)) OVER (ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS mark
   FROM kept GROUP BY span)
 SELECT phone_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end, avg(x) / 1000 AS x, avg(y) / 1000 AS y
 FROM kept JOIN marks USING (span)

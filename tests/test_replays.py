@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from celltrace.schemas import INGESTION_SCHEMA
+from celltrace.sources.fs import data_files, list_dir
 from celltrace.streaming import replay
 
 
@@ -36,3 +39,34 @@ def test_chunks_follow_log_order(spark):
     got = sorted((r["chunk_no"], r["source_file"], r["line_no"]) for r in out)
     assert got == [(0, "a.csv", 9), (0, "b.csv", 2), (1, "b.csv", 3), (1, "b.csv", 3), (2, "a.csv", 2)]
     assert all(r["chunk_no"] == r["staged_chunk"] for r in out)
+
+
+def test_a_large_span_is_one_micro_batch_of_many_files(spark):
+    root = tempfile.mkdtemp(prefix="spans-")
+    rows = spark.range(3000).selectExpr("id", "if(id < 2900, 10, id % 3) as span")
+    got = replay.replay_spans(rows, root).groupBy("batch").agg({"span": "max", "id": "count"}).collect()
+    assert sorted((r["batch"], r["max(span)"], r["count(id)"]) for r in got) == [(0, 0, 33), (1, 1, 33), (2, 2, 34), (3, 10, 2900)]
+    assert len(data_files(spark, f"{root}/arrived/span=10")) > 4
+
+
+def test_a_stopped_replay_goes_on(spark):
+    root = tempfile.mkdtemp(prefix="spans-")
+    rows = spark.range(40).selectExpr("id", "id div 10 as span")
+    moves, move = [], replay.move_folder
+
+    def stop_at_third(*args):
+        moves.append(args)
+        if len(moves) == 3:
+            raise InterruptedError
+        move(*args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "move_folder", stop_at_third)
+        with pytest.raises(InterruptedError):
+            replay.replay_spans(rows, root)
+    assert sorted(list_dir(spark, f"{root}/arrived")) == ["span=0", "span=1"]
+    assert sorted(map(tuple, replay.replay_spans(rows, root).select("id", "span", "batch").collect())) == [(i, i // 10, i // 10) for i in range(40)]
+
+
+def test_replay_without_rows(spark):
+    assert replay.replay_tick_spans(_log(spark).where("t is null"), tempfile.mkdtemp(prefix="ticks-")).count() == 0
