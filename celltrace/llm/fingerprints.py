@@ -69,7 +69,7 @@ class Sketches:
             single = look[np.abs(self.count[look]) == 1]
             sign = self.count[single]
             keys = self.keys[single] * sign.astype(np.uint64)
-            pure = check(keys) == self.checks[single] * sign.astype(np.uint64)
+            pure = check(keys) == self.checks[single] * sign.astype(np.uint64) & np.uint64(0xFFFFFFFF)  # fingerprints keep 32 bits
             owner = single // (3 * self.cells)
             owner, keys, sign = owner[pure], keys[pure], sign[pure]
             _, once = np.unique(keys ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
@@ -87,6 +87,51 @@ class Sketches:
         return [base64.b64encode(r.tobytes()).decode() for r in rows]
 
 
+def read_cells(fingerprints: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, sums of digests and sums of checks of stored fingerprints, a row for each."""
+    rows = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), dtype=np.uint8).reshape(len(fingerprints), -1)
+    n = rows.shape[1] // 16
+    return tuple(rows[:, a * n:b * n].copy().view(t) for a, b, t in ((0, 4, "<i4"), (4, 12, "<u8"), (12, 16, "<u4")))
+
+
+def stored_likeness(first: list[str], second: list[str]) -> list[float | None]:
+    """Likeness of texts by their fingerprints alone; None where these differ in too many parts to tell."""
+    if not first:
+        return []
+    (count, keys, checks), (count2, keys2, checks2) = read_cells(first), read_cells(second)
+    sketches = Sketches(len(first), count.shape[1] // 3)
+    sketches.count = (count.astype(np.int64) - count2).ravel()
+    sketches.keys = (keys - keys2).ravel()
+    sketches.checks = (checks - checks2).astype(np.uint64).ravel()
+    more, less, done = sketches.peel(len(first))
+    sizes = (count.sum(axis=1, dtype=np.int64) + count2.sum(axis=1, dtype=np.int64)) // 3
+    either = (sizes + more + less) / 2
+    found = np.where(either > 0, (either - more - less) / np.maximum(either, 1), 1)
+    return [float(x) if ok else None for x, ok in zip(found, done)]
+
+
+def compare_fingerprints(pairs: DataFrame, first: str = "fingerprint", second: str = "edited_fingerprint") -> DataFrame:
+    """Add ``likeness`` of two columns of stored fingerprints, without the texts.
+
+    It is null where a fingerprint is null, or where the texts differ in more parts (about
+    eight) than the fingerprints can recover. Such pairs need the texts. Other columns stay.
+    """
+    def make():
+        def run(batches):
+            for batch in batches:
+                a, b = (c.to_pylist() for c in batch.columns[-2:])
+                known = [i for i in range(len(a)) if a[i] is not None and b[i] is not None]
+                out = [None] * len(a)
+                for i, x in zip(known, stored_likeness([a[i] for i in known], [b[i] for i in known])):
+                    out[i] = x
+                yield batch.columns[:-2] + [out]
+        return run
+
+    kept = [f for f in pairs.schema.fields if f.name != "likeness"]
+    return map_batches(pairs.select(*[f.name for f in kept], F.col(first).alias("_first"), F.col(second).alias("_second")),
+                       {"likeness": "double"}, make, kept)
+
+
 def joined(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([*sets, np.zeros(0, np.uint64)])
 

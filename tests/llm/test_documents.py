@@ -121,6 +121,17 @@ def plain_likeness(a: bytes, b: bytes) -> float:
     return (x & y).total() / max(1, (x | y).total()) if x | y else 1.0
 
 
+def test_stored_fingerprints_are_compared_without_texts(spark):
+    words = [f"word{i}" for i in range(400)]
+    texts = {"same": words, "one": words[:200] + ["other"] + words[201:], "far": words[::-1], "none": []}
+    prints = {k: fingerprints.sketch_texts([fingerprints.digests(" ".join(w).encode())])[0] for k, w in texts.items()}
+    pairs = [("same", prints["same"], prints["same"]), ("one", prints["same"], prints["one"]), ("far", prints["same"], prints["far"]),
+             ("none", prints["none"], prints["none"]), ("null", None, prints["one"])]
+    found = fingerprints.compare_fingerprints(spark.createDataFrame(pairs, "name string, a string, b string"), "a", "b")
+    assert {r["name"]: r["likeness"] for r in found.collect()} == {
+        "same": 1.0, "one": 99 / 101, "far": None, "none": 1.0, "null": None}
+
+
 def test_fingerprints_of_edited_documents(odd_docs, no_docs):
     found = fingerprints.fingerprint_documents(odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     docs = sorted({d: t for d, t, _ in texts_of(odd_docs) if d is not None}.items())
