@@ -110,3 +110,15 @@ def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType) -
     """A CSV folder split into ``key=value`` sub-folders, partition values taken from the names."""
     with listing_parallelism(spark):
         return spark.read.schema(schema).option("header", True).csv(path)
+
+
+@contextmanager
+def listed_by_driver(spark: SparkSession, most_folders: int = 10_000):
+    """List up to so many folders without a Spark job, for streams that look at a few folders again and again."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most_folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -25,7 +25,7 @@ from celltrace.operators.quality import PARSED_MESSAGES_SQL
 from celltrace.operators.windows import kept_timed_rows
 from celltrace.plans.analytics import ingestion_log
 from celltrace.session import use_utc, work_dir
-from celltrace.sources.files import listing_parallelism, read_table
+from celltrace.sources.files import listed_by_driver, listing_parallelism, read_table
 from celltrace.sources.fs import data_files, list_dir, make_folder, move_folder, set_modification_times
 from celltrace.streaming.runner import changelog_writer, read_changelog, run_available
 
@@ -88,7 +88,7 @@ def replay_spans(rows: DataFrame, root: str, change: Callable[[DataFrame], DataF
         stage_spans(rows, staged)
     make_folder(spark, arrived)
     out = change(spark.readStream.schema(rows.schema).parquet(arrived))
-    with listing_parallelism(spark):
+    with listed_by_driver(spark):
         query = (out.writeStream.outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
                  .foreachBatch(changelog_writer(f"{root}/delivered")).start())
         try:
