@@ -23,8 +23,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = TOLERANCE)
     inverse distance, which never makes it worse, and the nearest position itself, since the
     median often is one. How steep the mean distance still is bounds what is left to gain.
     """
-    middle = points.groupBy(key).agg(F.percentile("x", F.lit(0.5), F.col("n")).alias("x"), F.percentile("y", F.lit(0.5), F.col("n")).alias("y"))
-    state = materialize(middle.select(key, F.array(F.struct("x", "y")).alias("tries"), F.lit(False).alias("done"), F.lit(0).cast("long").alias("points"),
+    state = materialize(middles(points, key).select(key, F.array(F.struct("x", "y")).alias("tries"), F.lit(False).alias("done"), F.lit(0).cast("long").alias("points"),
                                       F.lit(0.0).alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("mean_distance")))
     for _ in range(MOST_ROUNDS):
         tried = state.where("not done").select(key, F.explode("tries").alias("at")).select(key, F.col("at.x").alias("ax"), F.col("at.y").alias("ay"))
@@ -34,6 +33,14 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = TOLERANCE)
     return state.select(key, "points", "x", "y", "mean_distance")
 
 
+def middles(points: DataFrame, key: str) -> DataFrame:
+    """A point near the middle of each key's positions, to start from.
+
+    Exact medians would hold all positions of a busy key in one task; these keep a summary of bounded size.
+    """
+    return points.groupBy(key).agg(*[F.percentile_approx(c, 0.5).alias(c) for c in ("x", "y")])
+
+
 def better(points: DataFrame, tried: DataFrame, key: str, tolerance: float) -> DataFrame:
     """The best point tried for each key, whether it is good enough, and what to try next."""
     dx, dy, d = F.col("x") - F.col("ax"), F.col("y") - F.col("ay"), F.col("d")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from celltrace.operators import presence
 from celltrace.operators.crowds import merge_crowds
 from celltrace.operators.repair import REPAIR_EVENT_LOG_SQL, repair_log
-from celltrace.operators.sites import antenna_sites, geometric_medians
+from celltrace.operators.sites import antenna_sites, geometric_medians, middles
 from celltrace.plans import city
 from celltrace.plans.publishing import MAP_LAYERS_SQL
 from celltrace.schemas import EVENT_SCHEMA, LOG_SCHEMA, REGISTRY_SCHEMA
@@ -148,6 +148,15 @@ def test_medians_have_the_least_mean_distance(spark):
         assert here <= least_mean_distance(group) * 1.00001, k
 
 
+def test_medians_start_from_summaries_of_bounded_size(spark):
+    points = spark.range(300_000).selectExpr("1 as k", "double(id) as x", "double(-id) as y", "1L as n")
+    start = middles(points, "k")
+    row = start.first()
+    assert abs(row["x"] - 150_000) < 100 and abs(row["y"] + 150_000) < 100
+    plan = start._jdf.queryExecution().executedPlan().toString()
+    assert "percentile_approx" in plan and "percentile(" not in plan
+
+
 def test_sites_count_lines_once_and_take_the_newest_registration(spark):
     # Made-up lines: one loaded twice, one without a position, an antenna that isn't registered.
     lines = [("a", 2, 0, 1, 0, 7, 0.0, 0.0, 1), ("a", 3, 1, 1, 1, 7, 6.0, 8.0, 1), ("a", 4, 1, 1, 2, 7, 0.0, 0.0, 1), ("b", 2, 0, 2, 0, 7, 5.0, 5.0, 1),
