@@ -18,7 +18,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.llm.common import Memo, labelled_sample, map_batches, map_texts, stored
+from celltrace.llm.common import Memo, map_batches, map_texts, stored_at
+from celltrace.sources.fs import delete_folder
 
 # Letters that digits and signs stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
@@ -31,7 +32,6 @@ ONE_BLANK = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")
 SPACED_LETTERS = re.compile(r"(?<!\S)\S(?:[ \t]+\S(?!\S)){2,}")
 STRETCHED, DOUBLED = re.compile(r"(.)\1\1"), re.compile(r"(.)\1")
 
-MOST_LABELLED = 20_000
 MOST_LM_WORDS = 20_000
 CACHE_BYTES = 48_000_000
 DECISION = 0.3
@@ -133,16 +133,18 @@ class Restorer(Memo):
         return [self["".join(run.split())] for run in sorted(found)]
 
 
-def choose_words(documents: list[tuple[int, list[str]]]) -> dict[str, float]:
+def choose_words(documents: list[tuple[int, list[str]]], times: list[int] | None = None) -> dict[str, float]:
     """Words that mark toxic documents, with the share of toxic ones among their documents.
 
     The word that explains most goes first and takes its documents away, so words
     that merely occur beside it (in copies of one document, say) gain nothing. A
     word counts only if that share is above one half beyond chance (two sigma).
+    ``times`` tells how many documents each entry stands for (default: one).
     """
     toxic, clean, holders, chosen = Counter(), Counter(), defaultdict(list), {}
+    times = times or [1] * len(documents)
     for i, (label, words) in enumerate(documents):
-        (toxic if label else clean).update(set(words))
+        (toxic if label else clean).update(dict.fromkeys(words, times[i]))
         for word in set(words):
             holders[word].append(i)
     left = [True] * len(documents)
@@ -155,18 +157,20 @@ def choose_words(documents: list[tuple[int, list[str]]]) -> dict[str, float]:
             if left[i]:
                 left[i] = False
                 label, words = documents[i]
-                (toxic if label else clean).subtract(set(words))
+                (toxic if label else clean).subtract(dict.fromkeys(words, times[i]))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column, most_labelled: int = MOST_LABELLED):
+def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column):
     """(character model, known words, word weights, rate of toxic documents without such words).
 
-    Known are tokens with a doubled letter or without letters that clean documents use as much as toxic ones.
+    Known are tokens with a doubled letter or without letters that clean documents use as much as toxic
+    ones, although they can be read as a word of the lexicon.
 
-    Learned from at most ``most_labelled`` labelled documents outside the held-out fold,
-    which also bounds the words to choose from. Equal texts count once.
+    Learned from all labelled documents outside the held-out fold. Equal texts count once.
     """
-    sample = stored(labelled_sample(docs, labels, "toxic", held_out, most_labelled).select(
+    spark = docs.sparkSession
+    label = labels.where(F.col("toxic").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    labelled, labelled_path = stored_at(docs.select("doc_id", "text").join(label, "doc_id").select(
         "label", F.coalesce("text", F.lit("")).alias("text")).distinct(), "labelled-texts")
 
     def count():
@@ -182,30 +186,42 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column, most_lab
                 yield [list(seen), [toxic[w] for w in seen], list(seen.values())]
         return run
 
-    counts = map_batches(sample, {"word": "string", "toxic": "long", "n": "long"}, count).groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).cache()
-    known = set(counts.where(F.col("word").rlike(r"(.)\1|^\P{L}+$") & F.expr("2 * toxic <= n and word not like '%-'")).toArrow()["word"].to_pylist())
+    counts, counts_path = stored_at(map_batches(labelled, {"word": "string", "toxic": "long", "n": "long"}, count).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")), "word-counts")
     letters = counts.where(F.col("word").rlike(r"\p{L}") & F.expr("n > 1 or toxic > 0"))
     common = {r["word"]: r["n"] for r in letters.where("word not like '%-'").orderBy(F.desc("n"), "word").limit(MOST_LM_WORDS).collect()}
     suspects = {r["word"]: r["n"] for r in letters.where("toxic / (n + 4) > 0.5").collect()}
     names = sorted(suspects)
-    counts.unpersist()
 
     def match():
         restore, number = Restorer(None), {w: i for i, w in enumerate(names)}
 
         def run(batches):
             for batch in batches:
-                yield [batch.column(0).to_pylist(), [[number[w] for w in restore.words(t) & number.keys()] for t in batch.column(1).to_pylist()]]
+                yield [batch.column(0).to_pylist(), [sorted(number[w] for w in restore.words(t) & number.keys()) for t in batch.column(1).to_pylist()]]
         return run
 
-    # Numbers for words keep the lists small when many documents share a long text.
-    matched = map_batches(sample, {"label": "int", "words": "array<int>"}, match).toArrow()
-    found = [(label.as_py(), [names[i] for i in words.as_py()]) for label, words in zip(matched["label"], matched["words"])]
-    weights = choose_words(found)
-    rest = [label for label, words in found if not weights.keys() & set(words)]
+    # Most documents have no such word or the same few, so each set of words comes here once, with its number of documents.
+    sets = map_batches(labelled, {"label": "int", "words": "array<int>"}, match).groupBy("label", "words").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    found = [(label, [names[i] for i in words]) for label, words in zip(sets["label"].to_pylist(), sets["words"].to_pylist())]
+    times = sets["n"].to_pylist()
+    weights = choose_words(found, times)
+    rest = [(label * n, n) for (label, words), n in zip(found, times) if not weights.keys() & set(words)]
+
+    def misread():
+        restore = Restorer(None, weights)
+
+        def run(batches):
+            for batch in batches:
+                yield [[w for w in batch.column(0).to_pylist() if restore.lexicon_word(w)]]
+        return run
+
+    plain = counts.where(F.col("word").rlike(r"(.)\1|^\P{L}+$") & F.expr("2 * toxic <= n and word not like '%-'")).select("word")
+    known = set(map_batches(plain, {"word": "string"}, misread).toArrow()["word"].to_pylist())
+    for path in (labelled_path, counts_path):
+        delete_folder(spark, path)
     model = CharacterModel(common | {w: n for w, n in suspects.items() if w[-1] != "-"})
-    return model, known, weights, (sum(rest) + 0.5) / (len(rest) + 10)
+    return model, known, weights, (sum(t for t, _ in rest) + 0.5) / (sum(n for _, n in rest) + 10)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, keep: tuple = ("doc_id",)) -> DataFrame:

@@ -85,6 +85,14 @@ def test_copies_of_a_long_toxic_text_leave_other_insults_in(spark):
     assert len(weights) == 2 and "noddle" in weights
 
 
+def test_every_labelled_document_teaches_the_lexicon(spark):
+    # Made-up texts: an insult in 30 of 21,000 labelled documents.
+    docs = spark.range(21_000).selectExpr("id as doc_id", "concat('note ', id, if(id % 700 = 0, ' you zorgl', ' for you')) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 700 = 0) as toxic")
+    weights, rate = toxicity.learn_lexicon(docs, labels, F.lit(False))[2:]
+    assert weights == {"zorgl": pytest.approx(30.5 / 31)} and rate == pytest.approx(0.5 / 20_980)
+
+
 def test_scores_of_odd_texts(odd_docs, no_docs, labels):
     for score in (toxicity.score_toxicity, quality_trees.score_quality):
         found = score(odd_docs, labels, F.lit(False)).collect()
