@@ -41,6 +41,15 @@ def test_chunks_follow_log_order(spark):
     assert all(r["chunk_no"] == r["staged_chunk"] for r in out)
 
 
+def test_chunks_have_plain_checkpoints(spark):
+    root, key = tempfile.mkdtemp(prefix="chunks-"), "spark.sql.streaming.checkpoint.fileChecksum.enabled"
+    before = spark.conf.get(key)
+    rows = spark.range(6).selectExpr("int(id) as t", "'a.csv' as source_file", "int(id) as line_no")
+    assert replay.replay_chunks(rows, root, chunk_rows=2).count() == 6
+    assert sorted(n for n in list_dir(spark, f"{root}/checkpoint/commits") if n[0] != ".") == ["0", "1", "2"]  # no file of checksums beside them
+    assert spark.conf.get(key) == before
+
+
 def test_a_large_span_is_one_micro_batch_of_many_files(spark):
     root = tempfile.mkdtemp(prefix="spans-")
     rows = spark.range(3000).selectExpr("id", "if(id < 2900, 10, id % 3) as span")
