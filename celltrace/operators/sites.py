@@ -38,7 +38,8 @@ def middles(points: DataFrame, key: str) -> DataFrame:
 
     Exact medians would hold all positions of a busy key in one task; these keep a summary of bounded size.
     """
-    return points.groupBy(key).agg(*[F.percentile_approx(c, 0.5).alias(c) for c in ("x", "y")])
+    # Of an even number, the middle two count alike.
+    return points.groupBy(key).agg(*[((F.percentile_approx(c, 0.5) - F.percentile_approx(-F.col(c), 0.5)) / 2).alias(c) for c in ("x", "y")])
 
 
 def better(points: DataFrame, tried: DataFrame, key: str, tolerance: float) -> DataFrame:
