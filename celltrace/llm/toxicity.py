@@ -18,7 +18,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.llm.common import Memo, map_batches, map_texts, stored_at
+from celltrace.llm.common import TEXTS_AT_ONCE, Memo, map_batches, map_texts, stored_at
 from celltrace.sources.fs import delete_folder
 
 # Letters that digits and signs stand for.
@@ -34,6 +34,7 @@ STRETCHED, DOUBLED = re.compile(r"(.)\1\1"), re.compile(r"(.)\1")
 
 MOST_LM_WORDS = 20_000
 CACHE_BYTES = 48_000_000
+MOST_SEEN = 100_000
 DECISION = 0.3
 
 
@@ -160,6 +161,34 @@ def choose_words(documents: list[tuple[int, list[str]]], times: list[int] | None
                 (toxic if label else clean).subtract(dict.fromkeys(words, times[i]))
 
 
+def labelled_tokens(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """``label`` and the distinct lower-case tokens of each labelled text outside the held-out fold, equal texts once.
+
+    Texts are long, so only hashes of them meet the labels by document. Tokens move between machines once.
+    ``held_out`` is a condition on doc_id.
+    """
+    label = labels.where(F.col("toxic").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    hashed = docs.where(~held_out).select("doc_id", F.unhex(F.sha2(text, 256)).alias("key"), text.alias("text"))
+
+    def tokens():
+        def run(batches):
+            seen = set()  # spares most copies the way to other machines
+            for batch in batches:
+                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    part = batch.slice(at, TEXTS_AT_ONCE)
+                    new = {k: t for k, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist()) if k not in seen}
+                    if len(seen) > MOST_SEEN:
+                        seen.clear()
+                    seen.update(new)
+                    yield [list(new), [" ".join(sorted(set(t.decode("utf-8", "replace").lower().split()))) for t in new.values()]]
+        return run
+
+    found = map_batches(hashed.select("key", "text"), {"key": "binary", "text": "string"}, tokens)
+    marks = hashed.select("doc_id", "key").join(label, "doc_id").select("key", "label").distinct()
+    return found.join(marks, "key").select("label", "key", "text").distinct().select("label", "text")
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column):
     """(character model, known words, word weights, rate of toxic documents without such words).
 
@@ -169,9 +198,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column):
     Learned from all labelled documents outside the held-out fold. Equal texts count once.
     """
     spark = docs.sparkSession
-    label = labels.where(F.col("toxic").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    labelled, labelled_path = stored_at(docs.select("doc_id", "text").join(label, "doc_id").select(
-        "label", F.coalesce("text", F.lit("")).alias("text")).distinct(), "labelled-texts")
+    labelled, labelled_path = stored_at(labelled_tokens(docs, labels, held_out), "labelled-tokens")
 
     def count():
         restore = Restorer(None)

@@ -93,6 +93,14 @@ def test_every_labelled_document_teaches_the_lexicon(spark):
     assert weights == {"zorgl": pytest.approx(30.5 / 31)} and rate == pytest.approx(0.5 / 20_980)
 
 
+def test_learning_moves_each_token_of_a_text_once(spark):
+    # Made-up texts: a copy, one with both labels, one held out and one without a label.
+    rows = [(1, "So  so it IS\nso", 0), (2, "So  so it IS\nso", 0), (3, "a b", 1), (4, "a b", 0), (5, "b a", 1), (6, None, 0), (7, "out", 1), (8, "no", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.labelled_tokens(docs.drop("toxic"), docs.drop("text"), F.col("doc_id") == 7)
+    assert sorted(map(tuple, found.collect())) == [(0, ""), (0, "a b"), (0, "is it so"), (1, "a b"), (1, "a b")]
+
+
 def test_scores_of_odd_texts(odd_docs, no_docs, labels):
     for score in (toxicity.score_toxicity, quality_trees.score_quality):
         found = score(odd_docs, labels, F.lit(False)).collect()
