@@ -24,8 +24,7 @@ SHARE_BITS, MIX_BITS, SLOT_BITS = 20, 6, 9
 TOP, BOTTOM, UNIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
 # Weight of a prediction, of 64, by the length of its run of hits (0: nothing seen yet).
 TRUST = np.array([0, 8, 28, 42, 50, 55, 58, 60], dtype=np.int64)
-# The run's length after a miss (first 8; a short run's id is replaced) and after a hit.
-NEXT_RUN = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], dtype=np.int32)
+LONGEST_RUN = np.int32(7)
 
 
 class Predictor:
@@ -37,13 +36,16 @@ class Predictor:
 
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.at = self.base[: len(context)] + ((context * 0x9E3779B1 >> 12) & ((1 << SLOT_BITS) - 1))
-        slot = self.slots[self.at]
-        self.seen, self.run = slot >> 3, slot & 7
-        return self.seen, TRUST[self.run]
+        self.slot = self.slots.take(self.at)
+        self.run = self.slot & LONGEST_RUN
+        return (self.slot >> 3).astype(np.int64), TRUST.take(self.run)
 
-    def learn(self, ids: np.ndarray) -> None:
-        hit = self.seen == ids
-        self.slots[self.at] = np.where(hit | (self.run > 2), self.seen << 3 | NEXT_RUN[self.run + 8 * hit], ids << 3 | 1)
+    def learn(self, first: np.ndarray) -> None:
+        """A hit lengthens the run. A miss halves it, or puts the new id, ``first``, in place of one with a short run."""
+        halved = self.slot - self.run + (self.run >> 1)
+        longer = np.minimum(self.slot + 1, self.slot | LONGEST_RUN)
+        hit = (self.slot ^ first) <= LONGEST_RUN
+        self.slots[self.at] = np.where(hit, longer, np.where(self.run > 2, halved, first))
 
 
 class Model:
@@ -67,15 +69,20 @@ class Model:
 
     def find(self, part: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``part``."""
-        (from1, n1), (from2, n2) = self.interval(self.g1), self.interval(self.g2)
-        plain = part - self.w1 * (part >= from1 + n1) - self.w2 * (part >= from2 + n2)
-        is1, is2 = (part >= from1) & (part < from1 + n1), (part >= from2) & (part < from2 + n2)
+        both = self.g1 == self.g2
+        from1 = self.w0 * self.start.take(self.g1) + self.w2 * (self.g2 < self.g1)
+        from2 = self.w0 * self.start.take(self.g2) + self.w1 * (self.g1 < self.g2)
+        past1 = part >= from1 + self.w0 * self.share.take(self.g1) + self.w1 + self.w2 * both
+        past2 = part >= from2 + self.w0 * self.share.take(self.g2) + self.w2 + self.w1 * both
+        plain = part - self.w1 * past1 - self.w2 * past2
+        is1, is2 = (part >= from1) & ~past1, (part >= from2) & ~past2
         plain = np.where(is1 | is2, 0, plain // self.w0)
         return np.where(is1, self.g1, np.where(is2, self.g2, owner[plain])).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        self.one.learn(ids)
-        self.two.learn(ids)
+        first = ids.astype(np.int32) << 3 | 1
+        self.one.learn(first)
+        self.two.learn(first)
         self.last, self.before = ids, self.last
 
 
@@ -83,13 +90,17 @@ def shift(low: np.ndarray, size: np.ndarray, move) -> None:
     """Move out leading units that are settled; narrow an interval that straddles a border for too long."""
     while True:
         open_ = (low ^ (low + size)) >= TOP
-        ready = np.flatnonzero(~open_ | (size < BOTTOM))
+        narrow = open_ & (size < BOTTOM)
+        out = ~open_ | narrow
+        ready = np.flatnonzero(out)
         if not len(ready):
             return
-        size[ready] = np.where(open_[ready], (~low[ready] + np.uint64(1)) & (BOTTOM - np.uint64(1)), size[ready])
+        if narrow.any():
+            size[narrow] = (~low[narrow] + np.uint64(1)) & (BOTTOM - np.uint64(1))
         move(ready)
-        low[ready] <<= UNIT
-        size[ready] <<= UNIT
+        by = out.astype(np.uint64) * UNIT
+        low <<= by
+        size <<= by
 
 
 def lengths(n: int, block: int) -> np.ndarray:
@@ -119,7 +130,9 @@ def encode_frame(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, block).T)
     low, size = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 2**64 - 1, dtype=np.uint64)
-    units, used = np.zeros((lanes, 2 * block + 8), dtype="<u2"), np.zeros(lanes, dtype=np.int64)
+    units = np.zeros((lanes, 2 * block + 8), dtype="<u2")
+    flat, first = units.reshape(-1), np.arange(lanes) * units.shape[1]
+    next_ = first.copy()
     model = Model(share, lanes)
     for step in range(int(long[0])):
         live = lanes if step < long[-1] else lanes - 1  # only the last block can be shorter
@@ -131,14 +144,16 @@ def encode_frame(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
         b *= part.astype(np.uint64)
 
         def move(ready):
-            units[ready, used[ready]] = a[ready] >> np.uint64(48)
-            used[ready] += 1
+            at = next_.take(ready)
+            flat[at] = a.take(ready) >> np.uint64(48)
+            next_[ready] = at + 1
         shift(a, b, move)
         model.learn(now)
     last = low + (BOTTOM - np.uint64(1))  # two more units name a number inside the interval
     for k in (48, 32):
-        units[np.arange(lanes), used] = (last >> np.uint64(k)) & np.uint64(0xFFFF)
-        used += 1
+        flat[next_] = (last >> np.uint64(k)) & np.uint64(0xFFFF)
+        next_ += 1
+    used = next_ - first
     little = ids.astype("<u4")
     sums = [zlib.crc32(little[i:i + block]) for i in range(0, n, block)]
     blocks = np.stack([used, np.array(sums)], axis=1).astype("<u4").tobytes()
@@ -168,9 +183,9 @@ def decode_frame(data: bytes) -> np.ndarray:
     next_ = end - used
 
     def read(lane):
-        unit = np.where(next_[lane] < end[lane], units[np.minimum(next_[lane], len(units) - 1)], np.uint64(0))
-        next_[lane] += 1
-        return unit
+        at = next_.take(lane)
+        next_[lane] = at + 1
+        return units.take(at, mode="clip") * (at < end.take(lane))
 
     every = np.arange(lanes)
     code = np.zeros(lanes, dtype=np.uint64)

@@ -9,9 +9,9 @@ and any store that Spark reads will do.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from functools import lru_cache
-from unicodedata import normalize
 
 import numpy as np
 from pyspark import TaskContext
@@ -22,13 +22,15 @@ from celltrace.llm.common import TEXTS_AT_ONCE, map_batches, with_running_total
 from celltrace.llm.range_coder import decode_frame, encode_frame
 
 FRAME_IDS = 1 << 21
-MOST_CACHED = 250_000
-# A word and the marks after it: the tokenizer separates these itself, so they can be looked up apart.
-WORD_AND_MARKS = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
+MOST_CACHED, LONGEST_CACHED = 200_000, 64
+# The tokenizer separates letters from marks after them and sees these letters as they are, so both can be looked up apart.
+MARKS = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.islower() and c.lower() == c)
+ONLY_LETTERS = re.compile(f"[{LETTERS}]+")
 
 
-class WordTokens:
-    """Ids by word, so that the tokenizer sees each word once.
+class WordTokens(dict):
+    """Ids by word, so that the tokenizer sees each word once; words of long ago are forgotten.
 
     Right for tokenizers that split at white space first, ignore case and mark
     the last token of a word; others are refused.
@@ -37,46 +39,41 @@ class WordTokens:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        for text in ("Ab, cD!\n\tx.  y's a-b?", "", " q 1,2;; É. "):
+        super().__init__()
+        self.tokenizer, self.older = Tokenizer.from_str(tokenizer_json), {}
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelled = {ord(c): "".join(piece for piece, _ in split(c)) for c in LETTERS}
+        for text in ("Ab, cD!\n\tx.  y's a-b?", "", " q 1,2;; É. ", f"{LETTERS} {LETTERS.upper()} x{MARKS.decode()} <|a|>"):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != np.frombuffer(self.encode([text.encode()])[0], "<u4").tolist():
                 raise ValueError("this tokenizer doesn't encode word by word")
 
-    def look_up(self, words: list[bytes]) -> None:
-        """Add unknown words. Those of letters alone are one token run each, so they go through the tokenizer together."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [i for i, t in enumerate(texts) if t.isalpha() and (t.isascii() or normalize("NFC", t).lower().isalpha())]
-        ids = np.array(self.tokenizer.encode("\n".join(texts[i] for i in plain), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
-        if len(ends) == len(plain):
-            raw, last = ids.tobytes(), 0
-            for i, end in zip(plain, (4 * ends).tolist()):
-                self.known[words[i]] = raw[last:end]
-                last = end
-        rest = [i for i, w in enumerate(words) if w not in self.known]
-        for i, found in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
-            self.known[words[i]] = np.array(found.ids, dtype="<u4").tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            letters = word.rstrip(MARKS)
+            if len(letters) < len(word) and ONLY_LETTERS.fullmatch(letters.decode("utf-8", "replace").lower()):
+                ids = self[letters] + self[word[len(letters):]]
+            else:
+                found = self.look_up(word.decode("utf-8", "replace"))
+                ids = struct.pack(f"<{len(found)}I", *found)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
+        return ids
+
+    def look_up(self, word: str) -> list[int]:
+        """Ids of a new word. Letters go straight to the tokenizer's model, since nothing else changes them."""
+        letters = word.lower()
+        if ONLY_LETTERS.fullmatch(letters):
+            return [token.id for token in self.model.tokenize(letters if letters.isascii() else letters.translate(self.spelled))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > MOST_CACHED:
-            self.known = {}
-        # Special tokens such as <|name|> are the one thing that depends on case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(row) if ids is None] if None in row else () for row in found]
-        new = {words[i] for words, own in zip(split, gaps) for i in own}
-        if new:
-            parts = {w: m.groups() if (m := WORD_AND_MARKS.fullmatch(w)) else (w,) for w in new}
-            self.look_up(list({p for ps in parts.values() for p in ps if p not in self.known}))
-            self.known.update((w, b"".join(map(self.known.__getitem__, ps))) for w, ps in parts.items() if len(ps) > 1)
-        for words, row, own in zip(split, found, gaps):
-            for i in own:
-                row[i] = self.known[words[i]]
-        return [b"".join(row) for row in found]
+        if len(self) > MOST_CACHED:
+            self.older = dict(self)
+            self.clear()
+        # Case matters to special tokens such as <|name|>, and to U+0300 to U+033F, which join some letters in lower case only.
+        return [b"".join(map(self.__getitem__, (t if b"<|" in t or b"\xcc" in t else t.lower()).split())) for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -227,6 +227,22 @@ def test_token_files_round_trip(spark, odd_docs, no_docs):
         assert rows(token_files.read_token_files(spark, path)) == sorted(expected, key=repr)
 
 
+def test_words_are_looked_up_once_and_like_the_library(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        source = f.read()
+    words, library = token_files.WordTokens(source), Tokenizer.from_str(source)
+    text = "École ÀÉ. straße!? J\u030c \u01f0 \u212a \u0130x e\u0301t it's don't... a_b x1 (543) <|x|> \u01c5 ΣΑΣ abc\u00a0def, --- ﬁn ªº"
+    for t in (text, text.replace("<|", ""), text.upper()):
+        assert np.frombuffer(words.encode([t.encode()])[0], "<u4").tolist() == library.encode(t, add_special_tokens=False).ids
+    # A full cache forgets only words that no longer occur.
+    monkeypatch.setattr(token_files, "MOST_CACHED", 3)
+    first = words.encode([text.encode()])
+    monkeypatch.setattr(words, "look_up", None)
+    assert words.encode([text.encode()]) == first == words.encode([text.encode()])
+
+
 def test_coder_round_trips_and_finds_damage():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0), np.array([7]), np.zeros(3000), rng.integers(0, 49000, 5000), np.tile(rng.integers(0, 900, 70), 90)):
