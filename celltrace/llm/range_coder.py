@@ -23,8 +23,9 @@ BLOCK_IDS = 512
 SHARE_BITS, MIX_BITS, SLOT_BITS = 20, 6, 9
 TOP, BOTTOM, UNIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
 # Weight of a prediction, of 64, by the length of its run of hits (0: nothing seen yet).
-TRUST = np.array([0, 8, 28, 42, 50, 55, 58, 60], dtype=np.int64)
+TRUST = np.array([0, 8, 28, 42, 50, 55, 58, 60], dtype=np.int32)
 LONGEST_RUN = np.int32(7)
+HASH = np.uint32(0x9E3779B1)
 
 
 class Predictor:
@@ -35,10 +36,10 @@ class Predictor:
         self.slots = np.zeros(lanes << SLOT_BITS, dtype=np.int32)
 
     def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.at = self.base[: len(context)] + ((context * 0x9E3779B1 >> 12) & ((1 << SLOT_BITS) - 1))
+        self.at = self.base[: len(context)] + ((context * HASH >> 12) & ((1 << SLOT_BITS) - 1))
         self.slot = self.slots.take(self.at)
         self.run = self.slot & LONGEST_RUN
-        return (self.slot >> 3).astype(np.int64), TRUST.take(self.run)
+        return self.slot >> 3, TRUST.take(self.run)
 
     def learn(self, first: np.ndarray) -> None:
         """A hit lengthens the run. A miss halves it, or puts the new id, ``first``, in place of one with a short run."""
@@ -49,12 +50,12 @@ class Predictor:
 
 
 class Model:
-    """The mixed distribution of the next id in each lane, over 2^26 parts."""
+    """The mixed distribution of the next id in each lane, over 2^26 parts, so that 32 bits hold every number."""
 
     def __init__(self, share: np.ndarray, lanes: int):
-        self.share, self.start = share, np.concatenate([[0], np.cumsum(share)])
+        self.share, self.start = share.astype(np.int32), np.concatenate([[0], np.cumsum(share)]).astype(np.int32)
         self.one, self.two = Predictor(lanes), Predictor(lanes)
-        self.last = self.before = np.zeros(lanes, dtype=np.int64)
+        self.last = self.before = np.zeros(lanes, dtype=np.uint32)
 
     def mix(self, lanes: int) -> None:
         self.last, self.before = self.last[:lanes], self.before[:lanes]
@@ -64,8 +65,8 @@ class Model:
         self.w0, self.w1, self.w2 = 64 - w1 - w2, w1 << SHARE_BITS, w2 << SHARE_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (self.w0 * self.start[ids] + self.w1 * (self.g1 < ids) + self.w2 * (self.g2 < ids),
-                self.w0 * self.share[ids] + self.w1 * (self.g1 == ids) + self.w2 * (self.g2 == ids))
+        return (self.w0 * self.start.take(ids) + self.w1 * (self.g1 < ids) + self.w2 * (self.g2 < ids),
+                self.w0 * self.share.take(ids) + self.w1 * (self.g1 == ids) + self.w2 * (self.g2 == ids))
 
     def find(self, part: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``part``."""
@@ -76,14 +77,14 @@ class Model:
         past2 = part >= from2 + self.w0 * self.share.take(self.g2) + self.w2 + self.w1 * both
         plain = part - self.w1 * past1 - self.w2 * past2
         is1, is2 = (part >= from1) & ~past1, (part >= from2) & ~past2
-        plain = np.where(is1 | is2, 0, plain // self.w0)
-        return np.where(is1, self.g1, np.where(is2, self.g2, owner[plain])).astype(np.int64)
+        plain = np.where(is1 | is2, 0, plain / self.w0).astype(np.int64)  # exact, as both numbers are below 2^27
+        return np.where(is1, self.g1, np.where(is2, self.g2, owner.take(plain)))
 
     def learn(self, ids: np.ndarray) -> None:
-        first = ids.astype(np.int32) << 3 | 1
+        first = ids << 3 | 1
         self.one.learn(first)
         self.two.learn(first)
-        self.last, self.before = ids, self.last
+        self.last, self.before = ids.view(np.uint32), self.last
 
 
 def shift(low: np.ndarray, size: np.ndarray, move) -> None:
@@ -126,7 +127,7 @@ def encode_frame(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
 
     long = lengths(n, block)
     lanes = len(long)
-    grid = np.zeros(lanes * block, dtype=np.int64)
+    grid = np.zeros(lanes * block, dtype=np.int32)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, block).T)
     low, size = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 2**64 - 1, dtype=np.uint64)
@@ -173,7 +174,7 @@ def decode_frame(data: bytes) -> np.ndarray:
     present = np.cumsum(present)
     share = np.zeros(present[-1] + 1, dtype=np.int64)
     share[present] = shares
-    owner = np.repeat(present, shares)
+    owner = np.repeat(present.astype(np.int32), shares)
 
     long = lengths(n, block)
     lanes = len(long)
@@ -192,14 +193,14 @@ def decode_frame(data: bytes) -> np.ndarray:
     for _ in range(4):
         code = code << UNIT | read(every)
     low, size = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 2**64 - 1, dtype=np.uint64)
-    grid, model = np.zeros((block, lanes), dtype=np.int64), Model(share, lanes)
+    grid, model = np.zeros((block, lanes), dtype=np.int32), Model(share, lanes)
     most = np.uint64((1 << SHARE_BITS + MIX_BITS) - 1)
     for step in range(int(long[0])):
         live = lanes if step < long[-1] else lanes - 1
         a, b, c = low[:live], size[:live], code[:live]
         model.mix(live)
         b >>= np.uint64(SHARE_BITS + MIX_BITS)
-        now = model.find(np.minimum((c - a) // b, most).astype(np.int64), owner)
+        now = model.find(np.minimum((c - a) // b, most).astype(np.int32), owner)
         start, part = model.interval(now)
         a += b * start.astype(np.uint64)
         b *= part.astype(np.uint64)

@@ -9,27 +9,31 @@ and any store that Spark reads will do.
 from __future__ import annotations
 
 import re
-import struct
 import zlib
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrace.llm.common import TEXTS_AT_ONCE, map_batches, with_running_total
+from celltrace.llm.common import map_batches, with_running_total
 from celltrace.llm.range_coder import decode_frame, encode_frame
 
 FRAME_IDS = 1 << 21
-MOST_CACHED, LONGEST_CACHED = 200_000, 64
+MOST_CACHED, LONGEST_CACHED = 400_000, 64
+BYTES_AT_ONCE = 16 << 20
 # The tokenizer separates letters from marks after them and sees these letters as they are, so both can be looked up apart.
 MARKS = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.islower() and c.lower() == c)
 ONLY_LETTERS = re.compile(f"[{LETTERS}]+")
 
 
-class WordTokens(dict):
+class WordTokens:
     """Ids by word, so that the tokenizer sees each word once; words of long ago are forgotten.
 
     Right for tokenizers that split at white space first, ignore case and mark
@@ -39,41 +43,48 @@ class WordTokens(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.older = Tokenizer.from_str(tokenizer_json), {}
+        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
         self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelled = {ord(c): "".join(piece for piece, _ in split(c)) for c in LETTERS}
         for text in ("Ab, cD!\n\tx.  y's a-b?", "", " q 1,2;; É. ", f"{LETTERS} {LETTERS.upper()} x{MARKS.decode()} <|a|>"):
             if self.tokenizer.encode(text, add_special_tokens=False).ids != np.frombuffer(self.encode([text.encode()])[0], "<u4").tolist():
                 raise ValueError("this tokenizer doesn't encode word by word")
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            letters = word.rstrip(MARKS)
-            if len(letters) < len(word) and ONLY_LETTERS.fullmatch(letters.decode("utf-8", "replace").lower()):
-                ids = self[letters] + self[word[len(letters):]]
-            else:
-                found = self.look_up(word.decode("utf-8", "replace"))
-                ids = struct.pack(f"<{len(found)}I", *found)
-        if len(word) <= LONGEST_CACHED:
-            self[word] = ids
-        return ids
-
-    def look_up(self, word: str) -> list[int]:
+    def ids(self, word: bytes) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            found = self.look_up(word)
+            if len(word) <= LONGEST_CACHED:
+                self.known[word] = found
+        return found
+
+    def look_up(self, word: bytes) -> bytes:
         """Ids of a new word. Letters go straight to the tokenizer's model, since nothing else changes them."""
-        letters = word.lower()
-        if ONLY_LETTERS.fullmatch(letters):
-            return [token.id for token in self.model.tokenize(letters if letters.isascii() else letters.translate(self.spelled))]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters = word.rstrip(MARKS)
+        text = letters.decode("utf-8", "replace").lower()
+        if not (letters.isalpha() or ONLY_LETTERS.fullmatch(text)):
+            return array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        if len(letters) < len(word):
+            return self.ids(letters) + self.ids(word[len(letters):])
+        return array("I", [token.id for token in self.model.tokenize(text if text.isascii() else text.translate(self.spelled))]).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self) > MOST_CACHED:
-            self.older = dict(self)
-            self.clear()
+        """Ids of each text as little-endian unsigned 32-bit integers. Each different word is looked up once for all texts."""
         # Case matters to special tokens such as <|name|>, and to U+0300 to U+033F, which join some letters in lower case only.
-        return [b"".join(map(self.__getitem__, (t if b"<|" in t or b"\xcc" in t else t.lower()).split())) for t in texts]
+        lower = pa.array([t if b"<|" in t or b"\xcc" in t else t.lower() for t in texts], pa.binary())
+        words = pc.ascii_split_whitespace(lower.cast(pa.string(), safe=False))
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.cast(pa.binary()).to_pylist()
+        found = list(map(self.known.get, different))
+        for i, ids in enumerate(found):
+            if ids is None:
+                found[i] = self.ids(different[i])
+        if len(self.known) > MOST_CACHED:
+            self.known = {word: ids for word, ids in zip(different, found) if len(word) <= LONGEST_CACHED}
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids))])[words.offsets].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -82,6 +93,17 @@ def word_tokens(tokenizer_json: str) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``BYTES_AT_ONCE`` of text at a time, or one longer text."""
+    for batch in batches:
+        ends, at = np.cumsum(pc.binary_length(batch.column(1))), 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Tokenize every whole text (null: empty), append ``end_id``, write ids in ascending doc_id order.
 
@@ -96,16 +118,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         def run(batches):
             frame, doc_ids, ids, size = 0, [], [], 0
-            for batch in batches:
-                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                    rows = batch.slice(at, TEXTS_AT_ONCE)
-                    for doc_id, got in zip(rows.column(0).to_pylist(), words.encode(rows.column(1).to_pylist())):
-                        doc_ids.append(doc_id)
-                        ids.append(got + end)
-                        size += len(ids[-1]) // 4
-                        if size >= FRAME_IDS:
-                            yield coded(part, frame, doc_ids, ids)
-                            frame, doc_ids, ids, size = frame + 1, [], [], 0
+            for rows in slices(batches):
+                for doc_id, got in zip(rows.column(0).to_pylist(), words.encode(rows.column(1).to_pylist())):
+                    doc_ids.append(doc_id)
+                    ids.append(got + end)
+                    size += len(ids[-1]) // 4
+                    if size >= FRAME_IDS:
+                        yield coded(part, frame, doc_ids, ids)
+                        frame, doc_ids, ids, size = frame + 1, [], [], 0
             if doc_ids:
                 yield coded(part, frame, doc_ids, ids)
         return run

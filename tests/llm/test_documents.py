@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -243,6 +244,23 @@ def test_words_are_looked_up_once_and_like_the_library(monkeypatch):
     assert words.encode([text.encode()]) == first == words.encode([text.encode()])
 
 
+def test_repeated_long_words_are_looked_up_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files.WordTokens(f.read())
+    seen, look_up = [], words.look_up
+    monkeypatch.setattr(words, "look_up", lambda word: seen.append(word) or look_up(word))
+    long = b"abc" * 50
+    one, many, none = words.encode([long, b" ".join([long] * 20), b" "])
+    assert (many, none, seen) == (one * 20, b"", [long])
+
+
+def test_texts_are_tokenized_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 10)
+    texts = [b"", b"a" * 6, b"b" * 4, b"", b"c" * 30, b"d" * 5, b"e" * 6]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(7), "text": texts})
+    assert [part.column(0).to_pylist() for part in token_files.slices([batch, batch[:0]])] == [[0, 1, 2, 3], [4], [5], [6]]
+
+
 def test_coder_round_trips_and_finds_damage():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(0), np.array([7]), np.zeros(3000), rng.integers(0, 49000, 5000), np.tile(rng.integers(0, 900, 70), 90)):
